@@ -99,3 +99,32 @@ def validate_ratings(spark: SparkSession, root: str, out_dir: str | None = None)
     checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/clean")
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     return checked
+
+
+def approx_distinct_movies_users(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimates of distinct movies and users in ratings (0.5% deviation)."""
+    return _ratings(spark, root).agg(
+        F.approx_count_distinct("movieId", rsd).alias("films_estimate"),
+        F.approx_count_distinct("userId", rsd).alias("users_estimate"))
+
+
+def approx_rating_quantiles_by_movie(spark: SparkSession, root: str,
+                                     accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile rating per movie, with the exact count.
+
+    ``percentile_approx`` keeps a mergeable sketch per movie, so a movie holding a large
+    share of all ratings is summarised map-side like any other.
+    """
+    q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
+    return (_ratings(spark, root).where(F.col("rating").isNotNull())
+            .groupBy("movieId")
+            .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+            .select("movieId", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
+def approx_time_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 100000) -> DataFrame:
+    """Approximate quartiles and 99th percentile of the signed tag-to-rating lag."""
+    pairs = R.pair_events(_ratings(spark, root), _tags(spark, root)).where(F.col("timeDiff").isNotNull())
+    q = F.percentile_approx("timeDiff", [0.25, 0.5, 0.75, 0.99], accuracy)
+    return (pairs.agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+            .select("n", *[F.col("q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])]))
