@@ -1,3 +1,5 @@
+import datetime
+import decimal
 import math
 import os
 import tempfile
@@ -34,6 +36,10 @@ def tmp_dir():
 
 
 def _norm(v, places=6):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
