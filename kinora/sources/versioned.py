@@ -1,0 +1,52 @@
+"""A stored table kept as numbered, complete versions: ``<table>/v=<n>/``.
+
+Readers take the highest version that carries the job commit's ``_SUCCESS`` marker, so a
+writer that stops half way leaves the table as it was before: its partial folder is
+never read, and the next write takes a higher number.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from kinora.sources.csv_io import COMPLETION_MARKER, _fs
+
+
+def _versions(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
+    p, fs = _fs(spark, table)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v="):
+            try:
+                n = int(name[2:])
+            except ValueError:
+                continue
+            done = fs.exists(st.getPath().suffix(f"/{COMPLETION_MARKER}"))
+            out.append((n, bool(done)))
+    return sorted(out)
+
+
+def current_version(spark: SparkSession, table: str) -> str | None:
+    complete = [n for n, done in _versions(spark, table) if done]
+    return f"{table.rstrip('/')}/v={complete[-1]}" if complete else None
+
+
+def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The latest complete version, or an empty DataFrame of ``schema``."""
+    path = current_version(spark, table)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def commit_version(df: DataFrame, table: str) -> str:
+    """Write ``df`` as the next version; it becomes current only once fully committed."""
+    versions = _versions(df.sparkSession, table)
+    n = (versions[-1][0] + 1) if versions else 0
+    path = f"{table.rstrip('/')}/v={n}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
