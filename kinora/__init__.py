@@ -8,3 +8,16 @@ SparkSession; ``kinora.session`` has a builder with sensible defaults.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialize this package's functions by value when Spark sends them to Python
+    workers (mapInPandas, stateful streaming), so executors need no install of it."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -1,0 +1,57 @@
+"""Exactly-once stored state for ``foreachBatch`` sinks.
+
+Each micro-batch writes its tables into ``<root>/v=<batch_id>/<table>`` and then a
+``_COMMITTED`` marker. Readers use the highest committed version. A batch that Spark
+replays after a failure finds its version already committed and skips, so no input is
+applied twice; a batch that stopped half way has no marker and is simply redone.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kinora.sources.csv_io import _fs
+
+MARKER = "_COMMITTED"
+
+
+def _committed(spark: SparkSession, root: str) -> list[int]:
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v="):
+            try:
+                n = int(name[2:])
+            except ValueError:
+                continue
+            if fs.exists(st.getPath().suffix(f"/{MARKER}")):
+                out.append(n)
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    done = [n for n in _committed(spark, root) if before is None or n < before]
+    return done[-1] if done else None
+
+
+def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    p, fs = _fs(spark, f"{root}/v={batch_id}/{MARKER}")
+    return bool(fs.exists(p))
+
+
+def read_table(spark: SparkSession, root: str, version: int | None, name: str, schema) -> DataFrame:
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/v={version}/{name}")
+
+
+def commit(spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame]) -> None:
+    """Write every table of this batch's version, then its marker."""
+    base = f"{root}/v={batch_id}"
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+    p, fs = _fs(spark, f"{base}/{MARKER}")
+    fs.create(p, True).close()
