@@ -7,7 +7,7 @@ from kinora.streaming import jobs, state
 
 
 def _land(spark, rows, schema, folder, name):
-    staging = os.path.join(folder, "..", "staging-" + name)
+    staging = os.path.join(os.path.dirname(folder), "staging-" + name)
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(staging)
     part = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
     os.makedirs(folder, exist_ok=True)
