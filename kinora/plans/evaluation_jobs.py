@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinora.operators import evaluation as E
+from kinora.operators import harness as H
 from kinora.plans.common import out_folder, store
 from kinora.sources.tables import load_table
 
@@ -105,3 +106,42 @@ def validate_prediction_logs(spark: SparkSession, root: str, out_dir: str | None
                                            load_table(spark, root, "choice_items")), f"{out}/checked")
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     return checked
+
+
+def majority_answers(spark: SparkSession, root: str) -> dict:
+    """The most frequent gold answer of each task: one value per task."""
+    items = H.benchmark_items(load_table(spark, root, "qa_items"), load_table(spark, root, "choice_items"))
+    counted = items.groupBy("task", "answer").agg(F.count(F.lit(1)).alias("n"))
+    best = counted.groupBy("task").agg(F.max_by("answer", F.struct("n", F.negative(F.length("answer")))).alias("a"))
+    return {r.task: r.a for r in best.collect()}
+
+
+def baseline_models(spark: SparkSession, root: str) -> dict:
+    """Two reference answerers: the task's most frequent gold answer, and the first option
+    (letter A) for choice questions with 'да' for open ones."""
+    majority = majority_answers(spark, root)
+
+    def load_majority():
+        return lambda pdf: [majority.get(t) for t in pdf["task"]]
+
+    def load_first_option():
+        return lambda pdf: ["A" if t == E.CHOICE_TASK else "да" for t in pdf["task"]]
+
+    return {"baseline__majority": load_majority, "baseline__first_option": load_first_option}
+
+
+def run_models_on_benchmarks(spark: SparkSession, root: str, models: dict | None = None,
+                             stamp: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Answer every benchmark item with each model in batches and store the answer log.
+
+    ``models`` maps a model name to a loader (see ``kinora.operators.harness``); by default
+    the two baseline answerers run. The log is stored under ``<out>/answers`` and can be
+    scored with ``benchmark_scores``.
+    """
+    import datetime
+
+    out = out_folder(spark, out_dir, "model_answers")
+    stamp = stamp or datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d_%H%M%S")
+    items = H.benchmark_items(load_table(spark, root, "qa_items"), load_table(spark, root, "choice_items"))
+    log = H.run_models(items, models or baseline_models(spark, root), stamp)
+    return store(log, f"{out}/answers")

@@ -282,7 +282,7 @@ def train_document_quality_model(spark: SparkSession, root: str, out_dir: str |
     saved = M.load_model(spark, f"{out}/model")
     test = rows.where(F.col("is_test"))
     mean = train.agg(F.avg("label").alias("train_mean"))
-    scored = X.one_row_attach(M.predict_rating(test, "text", saved, "pred"), mean)
+    scored = X.one_row_attach(M.predict_by_key(test, "doc_id", "text", saved, "pred"), mean)
     errors = store(scored.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sqrt(F.avg(M.squared_error("pred", "label"))).alias("holdout_rmse"),

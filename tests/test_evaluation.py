@@ -88,3 +88,16 @@ def test_stderr_null_for_single_item(spark):
         .withColumn("logged_at", F.to_timestamp("logged_at"))
     r = E.benchmark_scores(df).first()
     assert r.stderr is None and r.score == 1.0 and not math.isnan(r.score)
+
+
+def test_baseline_run_logs_every_item_once(spark, tmp_dir):
+    root = sf_dir("0.001")
+    log = V.run_models_on_benchmarks(spark, root, stamp="20240101_000000", out_dir=tmp_dir)
+    n_items = (spark.read.parquet(f"{root}/qa_items.parquet").count()
+               + spark.read.parquet(f"{root}/choice_items.parquet").count())
+    assert log.count() == 2 * n_items
+    assert log.select("model", "task", "item_id").distinct().count() == 2 * n_items
+    scores = {(r.model, r.task): r for r in E.benchmark_scores(log).collect()}
+    first = scores[("baseline__first_option", "picture_choice_ru")]
+    a_share = spark.read.parquet(f"{root}/choice_items.parquet").where("answer = 'A'").count() / first.n
+    assert first.score == pytest.approx(100 * a_share)

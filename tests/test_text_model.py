@@ -156,3 +156,28 @@ def test_preview_is_first_rows_in_order(spark, tmp_dir):
     assert len(prev) == 50
     keys = [(r.userId, r.movieId, r.tag is not None, r.tag or "") for r in prev]
     assert keys == sorted(keys)
+
+
+def test_document_model_closed_form_and_holdout(spark, tmp_dir):
+    root = sf_dir("0.01")
+    coef_rows = TM.train_document_quality_model(spark, root, out_dir=tmp_dir).collect()
+    rows = spark.read.parquet(f"{tmp_dir}/rows").where(~F.col("is_test")).select(
+        "label", X.text_terms("text").alias("terms")).collect()
+    vocab = sorted(coef_rows, key=lambda r: r.idx)
+    pos = {r.term: r.idx for r in vocab}
+    idf = np.array([r.idf for r in vocab])
+    X_ = np.zeros((len(rows), len(vocab)))
+    y = np.array([r.label for r in rows])
+    for i, r in enumerate(rows):
+        for term in r.terms:
+            if term in pos:
+                X_[i, pos[term]] += 1
+        X_[i] *= idf
+        nrm = np.linalg.norm(X_[i])
+        if nrm > 0:
+            X_[i] /= nrm
+    Xc, yc = X_ - X_.mean(0), y - y.mean()
+    coef = np.linalg.solve(Xc.T @ Xc / len(y) + 1e-4 * np.eye(len(vocab)), Xc.T @ yc / len(y))
+    assert max(abs(r.weight - coef[r.idx]) for r in vocab) < 1e-6
+    err = spark.read.parquet(f"{tmp_dir}/holdout").first()
+    assert err.holdout_rmse < err.baseline_rmse
