@@ -290,3 +290,40 @@ def train_document_quality_model(spark: SparkSession, root: str, out_dir: str |
     write_lines(spark, [f"holdout_rmse:{errors['holdout_rmse']} baseline_rmse:{errors['baseline_rmse']}"],
                 f"{out}/report")
     return saved.coefficients()
+
+
+def sgd_tag_regression(spark: SparkSession, root: str, out_dir: str | None = None,
+                       max_iter: int = 1000, tol: float = 1e-3, seed: int = 42) -> DataFrame:
+    """Refit the tag model with stochastic gradient descent instead of the exact solver.
+
+    Same split, vocabulary, idf and features as ``train_tag_model``; each training row
+    (tag, rating) carries its number of copies as a sample weight. The sparse rows are
+    stored once and every epoch reads them back. Saves the model tables under
+    ``<out>/model`` and the hold-out errors under ``<out>/holdout``; returns
+    (term, idx, idf, weight).
+    """
+    import json
+
+    from kinora.operators.sgd import sgd_fit
+
+    out = out_folder(spark, out_dir, "sgd_tag_model")
+    t = TagTraining(spark, root, out)
+    docs = t.train.select(F.col("tag").alias("key")).distinct().select("key", X.text_terms("key").alias("terms"))
+    vecs = X.tfidf_vectors(docs, t.idf)
+    entries = F.array_sort(F.map_entries("features"))
+    rows = (t.train.join(vecs, t.train["tag"] == vecs["key"])
+            .select(F.transform(entries, lambda e: e["key"]).alias("idx"),
+                    F.transform(entries, lambda e: e["value"]).alias("val"),
+                    F.col("rating").alias("y"), F.col("mult").cast("double").alias("sw")))
+    rows = store(rows, f"{out}/sgd_rows")
+    vocab = t.idf.select("term", "idx", "idf").orderBy("idx").collect()
+    w, b, epochs, converged = sgd_fit(rows, len(vocab), max_iter=max_iter, tol=tol, seed=seed)
+    weights = spark.createDataFrame([(r["idx"], float(w[r["idx"]])) for r in vocab], "idx int, weight double")
+    params = json.dumps({"solver": "sgd", "epochs": epochs, "converged": converged, "tol": tol,
+                         "max_iter": max_iter, "seed": seed}, sort_keys=True)
+    meta = spark.createDataFrame([(float(b), params)], "intercept double, params string")
+    model = M.TextModel(t.idf.select("term", "idx", "idf"), weights, meta)
+    model.save(f"{out}/model")
+    saved = M.load_model(spark, f"{out}/model")
+    store(t.holdout_errors(saved), f"{out}/holdout")
+    return saved.coefficients()

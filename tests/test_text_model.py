@@ -181,3 +181,41 @@ def test_document_model_closed_form_and_holdout(spark, tmp_dir):
     assert max(abs(r.weight - coef[r.idx]) for r in vocab) < 1e-6
     err = spark.read.parquet(f"{tmp_dir}/holdout").first()
     assert err.holdout_rmse < err.baseline_rmse
+
+
+def _sequential_sgd(rows, n_features, epochs, seed, alpha=1e-4, eta0=0.01, power_t=0.25, decay=0.01):
+    """Plain per-row updates, written out directly, for one partition and one batch."""
+    w = np.zeros(n_features)
+    b, t = 0.0, 1.0
+    for epoch in range(epochs):
+        order = np.random.default_rng([seed, epoch, 0, 0]).permutation(len(rows))
+        for i in order:
+            idx, val, y, sw = rows[i]
+            p = sum(w[j] * v for j, v in zip(idx, val)) + b
+            eta = eta0 / t ** power_t
+            g = (p - y) * sw
+            w *= 1.0 - eta * alpha
+            for j, v in zip(idx, val):
+                w[j] -= eta * g * v
+            b -= eta * g * decay
+            t += 1.0
+    return w, b
+
+
+def test_sgd_matches_sequential_updates(spark):
+    from kinora.operators.sgd import sgd_fit
+    rows = [([0, 2], [0.6, 0.8], 4.0, 1.0), ([1], [1.0], 1.0, 2.0), ([], [], 3.0, 1.0), ([0, 1], [0.8, 0.6], 2.5, 1.0)]
+    df = spark.createDataFrame(rows, "idx array<int>, val array<double>, y double, sw double").coalesce(1)
+    w, b, epochs, _ = sgd_fit(df, 3, max_iter=7, tol=None)
+    w2, b2 = _sequential_sgd(rows, 3, 7, 42)
+    assert epochs == 7
+    assert np.allclose(w, w2, atol=1e-12) and abs(b - b2) < 1e-12
+
+
+def test_sgd_tag_model_converges_and_beats_mean(spark, tmp_dir):
+    import json
+    TM.sgd_tag_regression(spark, sf_dir("0.01"), out_dir=tmp_dir)
+    params = json.loads(spark.read.parquet(f"{tmp_dir}/model/meta").first().params)
+    assert params["converged"] and params["epochs"] < 1000
+    err = spark.read.parquet(f"{tmp_dir}/holdout").first()
+    assert err.holdout_rmse < err.baseline_rmse
