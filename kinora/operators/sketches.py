@@ -1,55 +1,36 @@
-"""Bounded-memory heavy hitters: mergeable Misra-Gries summaries.
-
-Heavy hitters: each task keeps at most ``counters`` (word, count) entries. Batches of
-tokens are counted with pandas, merged into the running summary, and whenever it grows
-past the limit every counter is lowered by the (limit+1)-th largest count and
-non-positive ones are dropped (Misra-Gries, in the mergeable form of Agarwal et al.,
-"Mergeable Summaries", PODS 2012). Task summaries are then added up per word by an
-ordinary Spark aggregation. Each estimate is at most N / (counters + 1) below the true
-count, N being the number of tokens, and never above it.
+"""Bounded-memory heavy hitters with Spark's frequent-items sketch (``approx_top_k``).
+
+Each task keeps a sketch of at most ``max_items`` counters over its tokens; sketches are
+merged by the aggregate's partial/final steps, so no token leaves the JVM and memory per
+task is fixed. The sketch's count error is at most 3.5 * N / max_items for N tokens
+(frequent-items sketch of Anderson et al., "A High-Performance Algorithm for Identifying
+Frequent Items in Data Streams", IMC 2017), so ``max_items`` is sized from the error
+share the caller allows.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-SUMMARY_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
-                               T.StructField("est_count", T.LongType())])
+SKETCH_ERROR_FACTOR = 3.5
+MAX_ITEMS_LIMIT = 1_000_000
 
 
-def _prune(summary: pd.Series, counters: int) -> pd.Series:
-    if len(summary) <= counters:
-        return summary
-    cut = summary.nlargest(counters + 1).iloc[-1]
-    summary = summary - cut
-    return summary[summary > 0]
-
-
-def misra_gries_partition(counters: int):
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            batch = pdf["word"].value_counts()
-            summary = summary.add(batch, fill_value=0).astype("int64")
-            summary = _prune(summary, counters)
-        yield pd.DataFrame({"word": summary.index.astype(object),
-                            "est_count": summary.values.astype("int64")})
-    return run
+def sketch_size(error_share: float, k: int) -> int:
+    """Counters needed for an error of ``error_share * N``: a power of two, at least 2k."""
+    need = max(SKETCH_ERROR_FACTOR / error_share, 2 * k)
+    size = 1 << math.ceil(math.log2(need))
+    if size > MAX_ITEMS_LIMIT:
+        raise ValueError(f"an error share of {error_share} needs more than {MAX_ITEMS_LIMIT} counters")
+    return size
 
 
 def heavy_hitters(words: DataFrame, k: int, error_share: float) -> DataFrame:
-    """At most k (word, est_count) rows: the words with the largest estimated counts.
-
-    ``error_share`` bounds the undercount relative to the number of tokens; the summary
-    keeps twice the counters that bound needs.
-    """
-    counters = max(int(math.ceil(2.0 / error_share)), k)
-    per_task = words.select("word").mapInPandas(misra_gries_partition(counters), SUMMARY_SCHEMA)
-    merged = per_task.groupBy("word").agg(F.sum("est_count").alias("est_count"))
-    return merged.orderBy(F.desc("est_count"), F.asc("word")).limit(k)
-
+    """At most k (word, est_count) rows: the words with the largest estimated counts."""
+    size = sketch_size(error_share, k)
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {size})").alias("top"))
+    return top.select(F.explode("top").alias("e")).select(
+        F.col("e.item").alias("word"), F.col("e.count").cast("bigint").alias("est_count"))

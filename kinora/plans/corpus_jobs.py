@@ -81,5 +81,5 @@ def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, root: str, k: int = TOP_WORDS_K,
                      error_share: float = TOP_WORDS_ERROR_SHARE) -> DataFrame:
-    """The k most frequent words with counts estimated by mergeable Misra-Gries summaries."""
+    """The k most frequent words with counts estimated by a mergeable frequent-items sketch."""
     return sketches.heavy_hitters(words.tokens(_lines(spark, root)), k, error_share)
