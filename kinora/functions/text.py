@@ -31,11 +31,13 @@ def word_tokens(col) -> Column:
 def ngrams(tokens) -> Column:
     """Unigrams followed by adjacent bigrams joined by one space.
 
-    ``sequence(1, 0)`` counts down, so the bigram index list is built from
-    ``slice`` over ``greatest(size - 1, 0)`` elements instead.
+    Bigrams pair ``slice(t, 1, n-1)`` with ``slice(t, 2, n-1)`` element by element
+    (``greatest`` keeps the length at 0 for empty input, since ``sequence(1, 0)`` would
+    count down). No lambda refers to the token array itself and every use of it is
+    unconditional, so code generation computes the tokens once per row. Null stays null.
     """
     t = _col(tokens)
     n_bigrams = F.greatest(F.size(t) - 1, F.lit(0))
-    firsts = F.slice(t, 1, n_bigrams)
-    bigrams = F.transform(firsts, lambda x, i: F.concat_ws(" ", x, F.element_at(t, i + 2)))
-    return F.when(t.isNull(), F.lit(None)).otherwise(F.concat(t, bigrams))
+    bigrams = F.zip_with(F.slice(t, 1, n_bigrams), F.slice(t, 2, n_bigrams),
+                         lambda a, b: F.concat_ws(" ", a, b))
+    return F.concat(t, bigrams)

@@ -14,6 +14,7 @@ which is what makes broadcasting it safe.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import NGram
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -48,10 +49,22 @@ def holdout_split(pairs: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
 
 def text_terms(col) -> F.Column:
-    """Terms the model sees: unigrams then bigrams of the lower-cased word tokens."""
+    """Terms the model sees, as one column expression: unigrams then bigrams."""
     return ngrams(word_tokens(col))
 
 
+def with_terms(df: DataFrame, text_col: str, out_col: str = "terms") -> DataFrame:
+    """Add the model's terms of ``text_col``: unigrams then bigrams of its word tokens.
+
+    Tokens are computed once into a column and MLlib's ``NGram`` (compiled JVM code)
+    pairs neighbours, which is cheaper than a per-element lambda on long texts. A null
+    text gets no terms.
+    """
+    tok = df.withColumn("_tok", F.coalesce(word_tokens(text_col), F.array().cast("array<string>")))
+    pairs = NGram(n=2, inputCol="_tok", outputCol="_bi").transform(tok)
+    return pairs.withColumn(out_col, F.concat("_tok", "_bi")).drop("_tok", "_bi")
+
+
 def term_docs(df: DataFrame, text_col: str, key_col: str | None = None) -> DataFrame:
     """(key, terms, mult) rows for fitting.
 
@@ -60,9 +73,10 @@ def term_docs(df: DataFrame, text_col: str, key_col: str | None = None) -> DataF
     """
     if key_col is None:
         grouped = df.groupBy(F.col(text_col).alias("key")).agg(F.count(F.lit(1)).alias("mult"))
-        return grouped.select("key", text_terms("key").alias("terms"), "mult")
-    return df.select(F.col(key_col).alias("key"), text_terms(text_col).alias("terms"),
+        return with_terms(grouped, "key").select("key", "terms", "mult")
+    rows = df.select(F.col(key_col).alias("key"), F.col(text_col).alias("_text"),
                      F.lit(1).cast("bigint").alias("mult"))
+    return with_terms(rows, "_text").select("key", "terms", "mult")
 
 
 def fit_vocabulary(docs: DataFrame, max_features: int = MAX_FEATURES) -> DataFrame:
@@ -120,9 +134,11 @@ def _sum_over(arr, fn):
 def tfidf_vectors(docs: DataFrame, vocab_idf: DataFrame) -> DataFrame:
     """(key, features map<int,double>): L2-normalised TF-IDF; empty map when no term is known."""
     per_key = _ordered_entries(tfidf_entries(docs, vocab_idf), ["raw"])
+    # The norm enters the lambda as a repeated array, so it is computed once per row.
     norm = F.sqrt(_sum_over(F.col("e"), lambda x: x["raw"] * x["raw"]))
+    norms = F.array_repeat(norm, F.size("e"))
     vec = per_key.select("key", F.map_from_entries(
-        F.transform("e", lambda x: F.struct(x["idx"], x["raw"] / norm))).alias("features"))
+        F.zip_with("e", norms, lambda x, n: F.struct(x["idx"], x["raw"] / n))).alias("features"))
     keys = docs.select("key").distinct()
     return (keys.join(vec, "key", "left")
             .select("key", F.coalesce("features", F.create_map().cast("map<int,double>")).alias("features")))

@@ -54,7 +54,7 @@ def tag_word_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_ngrams(spark: SparkSession, root: str) -> DataFrame:
     """Unigram and bigram terms of each distinct tag."""
-    return _distinct_tags(spark, root).select("tag", ngrams(word_tokens("tag")).alias("terms"))
+    return X.with_terms(_distinct_tags(spark, root), "tag")
 
 
 class TagTraining:
@@ -65,17 +65,18 @@ class TagTraining:
         split = X.holdout_split(training_pairs(spark, root))
         grouped = (split.groupBy("tag", "rating", "is_test")
                    .agg(F.count(F.lit(1)).alias("mult")))
-        self.groups = store(grouped, f"{work}/training_groups")
+        self.groups = store(X.with_terms(grouped, "tag"), f"{work}/training_groups")
         self.train = self.groups.where(~F.col("is_test"))
-        self.test = self.groups.where(F.col("is_test"))
-        train_docs = (self.train.groupBy(F.col("tag").alias("key")).agg(F.sum("mult").alias("mult"))
-                      .select("key", X.text_terms("key").alias("terms"), "mult"))
+        self.test = self.groups.where(F.col("is_test")).drop("terms")
+        train_docs = (self.train.groupBy(F.col("tag").alias("key"))
+                      .agg(F.sum("mult").alias("mult"), F.first("terms").alias("terms")))
         self.vocab = store(X.fit_vocabulary(train_docs), f"{work}/vocabulary")
         self.idf = store(X.fit_idf(train_docs, self.vocab), f"{work}/idf")
 
     def fit(self) -> M.TextModel:
         return M.fit_linear_model(self.spark, self.train, self.idf, "tag", "rating", weight_col="mult",
-                                  params={"max_features": X.MAX_FEATURES, "seed": X.SPLIT_SEED})
+                                  params={"max_features": X.MAX_FEATURES, "seed": X.SPLIT_SEED},
+                                  terms_col="terms")
 
     def holdout_errors(self, model: M.TextModel) -> DataFrame:
         """Hold-out RMSE of the model and of predicting the training mean."""
@@ -106,7 +107,7 @@ def tag_idf(spark: SparkSession, root: str) -> DataFrame:
 def tag_tfidf_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Sparse TF-IDF vector of each distinct tag of the training pairs (train and test)."""
     t = _training(spark, root, "tag_tfidf_vectors")
-    docs = t.groups.select(F.col("tag").alias("key")).distinct().select("key", X.text_terms("key").alias("terms"))
+    docs = t.groups.groupBy(F.col("tag").alias("key")).agg(F.first("terms").alias("terms"))
     return X.tfidf_vectors(docs, t.idf).withColumnRenamed("key", "tag")
 
 
@@ -271,18 +272,18 @@ def train_document_quality_model(spark: SparkSession, root: str, out_dir: str |
             .where(F.col("text").isNotNull() & F.col("quality").isNotNull())
             .select("doc_id", "text", F.col("quality").cast("double").alias("label"),
                     X.holdout_flag(X.SPLIT_SEED, "doc_id").alias("is_test")))
-    rows = store(rows, f"{out}/rows")
+    rows = store(X.with_terms(rows, "text"), f"{out}/rows")
     train = rows.where(~F.col("is_test"))
-    train_docs = X.term_docs(train, "text", key_col="doc_id")
+    train_docs = train.select(F.col("doc_id").alias("key"), "terms", F.lit(1).cast("bigint").alias("mult"))
     vocab = store(X.fit_vocabulary(train_docs), f"{out}/vocabulary")
     idf = store(X.fit_idf(train_docs, vocab), f"{out}/idf")
     model = M.fit_linear_model(spark, train, idf, "text", "label",
-                               params={"max_features": X.MAX_FEATURES, "seed": X.SPLIT_SEED})
+                               params={"max_features": X.MAX_FEATURES, "seed": X.SPLIT_SEED}, terms_col="terms")
     model.save(f"{out}/model")
     saved = M.load_model(spark, f"{out}/model")
     test = rows.where(F.col("is_test"))
     mean = train.agg(F.avg("label").alias("train_mean"))
-    scored = X.one_row_attach(M.predict_by_key(test, "doc_id", "text", saved, "pred"), mean)
+    scored = X.one_row_attach(M.predict_by_key(test, "doc_id", "text", saved, "pred", terms_col="terms"), mean)
     errors = store(scored.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sqrt(F.avg(M.squared_error("pred", "label"))).alias("holdout_rmse"),
@@ -308,7 +309,7 @@ def sgd_tag_regression(spark: SparkSession, root: str, out_dir: str | None = Non
 
     out = out_folder(spark, out_dir, "sgd_tag_model")
     t = TagTraining(spark, root, out)
-    docs = t.train.select(F.col("tag").alias("key")).distinct().select("key", X.text_terms("key").alias("terms"))
+    docs = t.train.groupBy(F.col("tag").alias("key")).agg(F.first("terms").alias("terms"))
     vecs = X.tfidf_vectors(docs, t.idf)
     entries = F.array_sort(F.map_entries("features"))
     rows = (t.train.join(vecs, t.train["tag"] == vecs["key"])
