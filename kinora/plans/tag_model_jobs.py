@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinora.functions.text import WORD_TOKEN_PATTERN, ngrams, word_tokens
+from kinora.functions.text import WORD_TOKEN_PATTERN, word_tokens
 from kinora.operators import features as X
 from kinora.operators import ratings as R
 from kinora.operators import regression as M

@@ -14,8 +14,9 @@ Sinks are exactly-once in one of three ways:
 * ``foreachBatch`` with versioned state (``kinora.streaming.state``): running aggregates
   are committed per batch id, and a replayed batch that was already committed is skipped.
 
-Each ``start_*`` function returns the started query; ``run_*`` waits for it with an
-``availableNow`` trigger (process what is there, then stop) and returns the result.
+Each ``start_*`` function starts the query; with ``once=True`` (the default) it uses an
+``availableNow`` trigger, processes what has landed, stops and returns the finished
+query. Each ``*_result`` function reads the job's current result back.
 """
 
 from __future__ import annotations

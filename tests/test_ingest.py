@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, sf_dir
 from kinora.operators.ratings import latest_per_pair
