@@ -101,3 +101,27 @@ def test_baseline_run_logs_every_item_once(spark, tmp_dir):
     first = scores[("baseline__first_option", "picture_choice_ru")]
     a_share = spark.read.parquet(f"{root}/choice_items.parquet").where("answer = 'A'").count() / first.n
     assert first.score == pytest.approx(100 * a_share)
+
+
+def test_choice_item_reasons(spark):
+    # Items made up for the test: a valid letter, a lower-case one, one past the options,
+    # a two-letter answer and a missing one.
+    rows = [(1, ["x", "y"], "B"), (2, ["x", "y"], "b"), (3, ["x", "y"], "C"), (4, ["x", "y", "z", "w"], "AB"),
+            (5, ["x", "y", "z", "w"], None), (6, ["x", "y", "z", "w"], "D")]
+    df = spark.createDataFrame(rows, "item_id bigint, options array<string>, answer string")
+    got = {r.item_id: (r.n_options, r.reason) for r in E.choice_item_check(df).collect()}
+    assert got == {1: (2, None), 2: (2, "bad_letter"), 3: (2, "out_of_range"), 4: (4, "bad_letter"),
+                   5: (4, "bad_letter"), 6: (4, None)}
+
+
+def test_log_check_reasons(spark):
+    preds = spark.createDataFrame(
+        [("m", "scene_qa_ru", 1, "да", "да"), ("m", "scene_qa_ru", 9, "да", "да"), ("m", "other", 1, "a", "a"),
+         ("m", "picture_choice_ru", 1, "A", "B"), ("m", "picture_choice_ru", 1, "A", "A")],
+        "model string, task string, item_id bigint, prediction string, answer string") \
+        .withColumn("logged_at", F.current_timestamp())
+    qa = spark.createDataFrame([(1, "да")], "item_id bigint, answer string")
+    ch = spark.createDataFrame([(1, "A")], "item_id bigint, answer string")
+    got = sorted((r.task, r.item_id, r.reason or "") for r in E.prediction_log_check(preds, qa, ch).collect())
+    assert got == [("other", 1, "unknown_task"), ("picture_choice_ru", 1, ""), ("picture_choice_ru", 1, "gold_mismatch"),
+                   ("scene_qa_ru", 1, ""), ("scene_qa_ru", 9, "unknown_item")]
