@@ -1,9 +1,11 @@
 """Scoring model answers from per-sample logs.
 
-The current answer of a model to an item is its latest logged one: a max over a struct
-led by ``logged_at`` is a plain partial aggregate, so reruns, exact repeats and late rows
-are merged in one shuffle without sorting. Scores need only (n, correct) per group; the
-standard error follows from those two counts.
+The current answer of a model to an item is its latest logged one, found by a max per
+key in one shuffle with map-side combining, so reruns, exact repeats and late rows merge
+whatever their arrival order. Scoring keeps only the latest hit (a packed bigint, hash
+aggregated); the full latest row is kept only where the log itself is the output.
+Scores need only (n, correct) per group; the standard error follows from those two
+counts.
 """
 
 from __future__ import annotations
@@ -33,6 +35,20 @@ def current_answers(predictions: DataFrame) -> DataFrame:
         .select("model", "task", "item_id", "prediction", "answer", "run_id", "logged_at")
 
 
+def current_hits(predictions: DataFrame, keys=ANSWER_KEY) -> DataFrame:
+    """(*keys, hit) of the latest logged answer per key, for scoring.
+
+    Time and hit are packed into one bigint (``micros * 2 + hit``) so the latest answer is
+    a plain ``max``: a hash aggregate with fixed-width buffers, where a max over a struct
+    holding strings would need a sort-based aggregate. Rows logged at the same time are
+    copies, so their hits agree.
+    """
+    micros = F.coalesce(F.unix_micros("logged_at"), F.lit(-(1 << 61)))
+    packed = micros * F.lit(2) + hit()
+    return (predictions.groupBy(*keys).agg(F.max(packed).alias("_p"))
+            .select(*keys, F.pmod(F.col("_p"), F.lit(2)).cast("int").alias("hit")))
+
+
 def hit(prediction="prediction", answer="answer") -> Column:
     """1 when the prediction equals the gold answer exactly, else 0; null is a miss."""
     p = F.col(prediction) if isinstance(prediction, str) else prediction
@@ -41,9 +57,9 @@ def hit(prediction="prediction", answer="answer") -> Column:
 
 
 def score_groups(answers: DataFrame, keys, scale: Column | None = None) -> DataFrame:
-    """n, correct, score and stderr per group of current answers."""
+    """n, correct, score and stderr per group of current answers (rows with a ``hit``)."""
     s = scale if scale is not None else task_scale("task")
-    counted = answers.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(hit()).cast("bigint").alias("correct"))
+    counted = answers.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("hit").cast("bigint").alias("correct"))
     return finish_scores(counted, keys, s)
 
 
@@ -60,12 +76,12 @@ def finish_scores(counted: DataFrame, keys, scale: Column, with_stderr: bool = T
 
 
 def benchmark_scores(predictions: DataFrame) -> DataFrame:
-    return score_groups(current_answers(predictions), ["model", "task"])
+    return score_groups(current_hits(predictions), ["model", "task"])
 
 
 def run_scores(predictions: DataFrame) -> DataFrame:
     """Each run scored on its own: the current answer per item within the run."""
-    within = latest_by(predictions, ["run_id", "model", "task", "item_id"], "logged_at", ["prediction", "answer"])
+    within = current_hits(predictions, ["run_id", "model", "task", "item_id"])
     return score_groups(within, ["run_id", "model", "task"])
 
 
@@ -106,10 +122,10 @@ def subset_scores(predictions: DataFrame, subset: DataFrame) -> DataFrame:
     n is the subset size of the task for every model, so no model-by-item grid is built:
     hits are counted on answers that fall in the subset and joined to per-task sizes.
     """
-    cur = current_answers(predictions)
+    cur = current_hits(predictions)
     sizes = subset.groupBy("task").agg(F.count(F.lit(1)).alias("n"))
     hits = (cur.join(subset.select("task", "item_id"), ["task", "item_id"], "left_semi")
-            .groupBy("model", "task").agg(F.sum(hit()).cast("bigint").alias("correct")))
+            .groupBy("model", "task").agg(F.sum("hit").cast("bigint").alias("correct")))
     present = predictions.select("model", "task").distinct()
     counted = (present.join(sizes, "task", "left").join(hits, ["model", "task"], "left")
                .select("model", "task", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
@@ -125,7 +141,7 @@ def pair_contingency(predictions: DataFrame) -> DataFrame:
     items are counted per distinct (answered, right) combination, and the pairs of
     models are enumerated on that small table.
     """
-    cur = current_answers(predictions).select("task", "item_id", "model", hit().alias("h"))
+    cur = current_hits(predictions).select("task", "item_id", "model", F.col("hit").alias("h"))
     per_item = cur.groupBy("task", "item_id").agg(
         F.array_sort(F.collect_list("model")).alias("answered"),
         F.array_sort(F.collect_list(F.when(F.col("h") == 1, F.col("model")))).alias("right"))

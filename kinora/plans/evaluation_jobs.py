@@ -67,7 +67,7 @@ def subset_scores(spark: SparkSession, root: str, n: int = SUBSET_SIZE) -> DataF
 
 def exact_match_by_question_type(spark: SparkSession, root: str) -> DataFrame:
     """Open-question exact match per model and structural question type."""
-    cur = E.current_answers(_predictions(spark, root)).where(F.col("task") == E.OPEN_TASK)
+    cur = E.current_hits(_predictions(spark, root).where(F.col("task") == E.OPEN_TASK))
     items = load_table(spark, root, "qa_items").select("item_id", F.col("types.structural").alias("structural"))
     joined = cur.join(items, "item_id")
     return E.score_groups(joined, ["model", "structural"], F.lit(1.0)).drop("stderr")
@@ -75,7 +75,7 @@ def exact_match_by_question_type(spark: SparkSession, root: str) -> DataFrame:
 
 def choice_accuracy_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Multiple-choice letter accuracy (0-100) per model and skill category."""
-    cur = E.current_answers(_predictions(spark, root)).where(F.col("task") == E.CHOICE_TASK)
+    cur = E.current_hits(_predictions(spark, root).where(F.col("task") == E.CHOICE_TASK))
     items = load_table(spark, root, "choice_items").select("item_id", "category")
     return E.score_groups(cur.join(items, "item_id"), ["model", "category"], F.lit(100.0)).drop("stderr")
 
