@@ -128,3 +128,17 @@ def approx_time_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10
     q = F.percentile_approx("timeDiff", [0.25, 0.5, 0.75, 0.99], accuracy)
     return (pairs.agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("n", *[F.col("q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])]))
+
+
+def movie_monthly_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings per movie and UTC calendar month of the rating time.
+
+    One row per (movieId, month) with rows (repeats counted), rated rows and their mean;
+    rows without a timestamp are left out. The monthly companion of the daily counts,
+    for following a movie's reception over time.
+    """
+    r = _ratings(spark, root).where(F.col("timestamp").isNotNull())
+    month = F.trunc(F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86400)).cast("int")), "month")
+    return (r.groupBy("movieId", month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"),
+                 F.avg("rating").alias("mean_rating")))

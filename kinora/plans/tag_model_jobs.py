@@ -328,3 +328,16 @@ def sgd_tag_regression(spark: SparkSession, root: str, out_dir: str | None = Non
     saved = M.load_model(spark, f"{out}/model")
     store(t.holdout_errors(saved), f"{out}/holdout")
     return saved.coefficients()
+
+
+def tag_model_feature_importance(spark: SparkSession, root: str, model_dir: str | None = None,
+                                 n: int = 25) -> DataFrame:
+    """The n vocabulary terms with the largest absolute weight in the saved tag model.
+
+    A top-n report over the model tables (at most ``max_features`` rows), for seeing
+    which words push a predicted rating up or down; ties go to the term.
+    """
+    model = _saved_model(spark, root, model_dir)
+    coef = model.coefficients()
+    return (coef.select("term", "idx", "idf", "weight", F.abs("weight").alias("abs_weight"))
+            .orderBy(F.desc("abs_weight"), F.asc("term")).limit(n))

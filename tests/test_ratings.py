@@ -94,3 +94,8 @@ def test_odd_tables(spark, tmp_dir):
     root = f"{sf_dir('0.001').rsplit('/', 1)[0]}/odd"
     df = J.ratings_report(spark, root, out_dir=tmp_dir)
     assert_same_rows(df, reference_sql("ratings_report"), root, ["ratings", "tags"])
+
+
+def test_movie_monthly_ratings_matches_sql(spark):
+    root = sf_dir("0.01")
+    assert_same_rows(J.movie_monthly_ratings(spark, root), reference_sql("movie_monthly_ratings"), root, ["ratings"])

@@ -219,3 +219,11 @@ def test_sgd_tag_model_converges_and_beats_mean(spark, tmp_dir):
     assert params["converged"] and params["epochs"] < 1000
     err = spark.read.parquet(f"{tmp_dir}/holdout").first()
     assert err.holdout_rmse < err.baseline_rmse
+
+
+def test_feature_importance_is_top_weights(spark, tmp_dir):
+    root = sf_dir("0.001")
+    TM.train_tag_model(spark, root, out_dir=tmp_dir)
+    top = TM.tag_model_feature_importance(spark, root, model_dir=f"{tmp_dir}/model", n=10).collect()
+    weights = sorted((abs(r.weight) for r in spark.read.parquet(f"{tmp_dir}/model/weights").collect()), reverse=True)
+    assert [round(r.abs_weight, 12) for r in top] == [round(w, 12) for w in weights[:10]]
