@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,13 @@ def build_session(app_name: str = "kinora", master: str | None = None,
     return spark
 
 
+def _plain(path: str) -> str:
+    """A local ``file:`` URI as a plain path; other URIs unchanged."""
+    if path.startswith("file:"):
+        return urlparse(path).path.rstrip("/")
+    return path.rstrip("/")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
@@ -45,11 +53,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(root)
-        return root.rstrip("/")
+        return _plain(root)
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="kinora-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
