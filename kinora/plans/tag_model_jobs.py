@@ -153,7 +153,8 @@ def _joined(spark, root) -> DataFrame:
 def predict_tag_ratings(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Score every tag that has a rating with a saved model (trained first if none is given)."""
     model = _saved_model(spark, root, model_dir)
-    return M.predict_rating(_joined(spark, root), "tag", model) \
+    tags = load_table(spark, root, "tags").select("tag")
+    return M.predict_rating(_joined(spark, root), "tag", model, texts=tags) \
         .select(*R.PAIR_KEYS, "tag", "rating", "predictedRating")
 
 
@@ -248,7 +249,7 @@ def ratings_report_with_model(spark: SparkSession, root: str, out_dir: str | Non
     out = out_folder(spark, out_dir, "ratings_report_with_model")
     model = _saved_model(spark, root, model_dir)
     groups = _joined(spark, root).groupBy("tag", "rating").agg(F.count(F.lit(1)).alias("mult"))
-    scored = M.predict_rating(groups, "tag", model, "pred")
+    scored = M.predict_rating(groups, "tag", model, "pred", texts=load_table(spark, root, "tags").select("tag"))
     used = scored.where(F.col("pred").isNotNull() & F.col("rating").isNotNull())
     rmse = used.agg(F.sqrt(F.coalesce(F.sum(F.col("mult") * M.squared_error("pred", "rating")),
                                       F.lit(0.0))).alias("rmse"))
