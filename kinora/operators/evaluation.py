@@ -146,7 +146,7 @@ def pair_contingency(predictions: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("model")).alias("answered"),
         F.array_sort(F.collect_list(F.when(F.col("h") == 1, F.col("model")))).alias("right"))
     combos = per_item.groupBy("task", "answered", "right").agg(F.count(F.lit(1)).alias("items"))
-    models = cur.select("task", "model").distinct()
+    models = predictions.select("task", "model").distinct()
     pairs = (models.alias("a").join(models.alias("b"), "task")
              .where(F.col("a.model") < F.col("b.model"))
              .select("task", F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")))
