@@ -93,15 +93,15 @@ def fit_vocabulary(docs: DataFrame, max_features: int = MAX_FEATURES) -> DataFra
 
 def fit_idf(docs: DataFrame, vocab: DataFrame) -> DataFrame:
     """(term, idx, df, idf) with n = all documents (those with no term included)."""
-    n = docs.agg(F.coalesce(F.sum("mult"), F.lit(0)).alias("n"))
+    # n enters as a scalar subquery: computed once, used as a value, no join.
+    n = docs.agg(F.coalesce(F.sum("mult"), F.lit(0)).alias("n")).scalar()
     present = (docs.select(F.explode(F.array_distinct("terms")).alias("term"), "mult")
                .join(F.broadcast(vocab.select("term")), "term")
                .groupBy("term").agg(F.sum("mult").alias("df")))
     with_df = vocab.select("term", "idx").join(present, "term", "left")
     df_col = F.coalesce("df", F.lit(0))
-    return (one_row_attach(with_df, n)
-            .select("term", "idx", df_col.alias("df"),
-                    (F.log((F.lit(1.0) + F.col("n")) / (F.lit(1.0) + df_col)) + F.lit(1.0)).alias("idf")))
+    return with_df.select("term", "idx", df_col.alias("df"),
+                          (F.log((F.lit(1.0) + n) / (F.lit(1.0) + df_col)) + F.lit(1.0)).alias("idf"))
 
 
 def tfidf_entries(docs: DataFrame, vocab_idf: DataFrame, extra=()) -> DataFrame:
@@ -116,12 +116,6 @@ def tfidf_entries(docs: DataFrame, vocab_idf: DataFrame, extra=()) -> DataFrame:
             .select("key", "idx", (F.col("cnt") * F.col("idf")).alias("raw"), *extra))
 
 
-def one_row_attach(df: DataFrame, single: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df`` (broadcast join)."""
-    return (df.withColumn("__one", F.lit(1))
-            .join(F.broadcast(single.withColumn("__one", F.lit(1))), "__one").drop("__one"))
-
-
 def _ordered_entries(entries: DataFrame, fields) -> DataFrame:
     """Per key, the entries sorted by idx: a fixed summation order makes sums exact repeats."""
     return entries.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("idx", *fields))).alias("e"))

@@ -19,13 +19,21 @@ VALID_RATINGS = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
 
 
 def one_row(*frames: DataFrame) -> DataFrame:
-    """Put several single-row aggregates side by side.
+    """Put several single-row aggregates side by side, without a join.
 
-    Each input is a global aggregate and so has exactly one row; they are joined on a
-    constant key, which Spark plans as a broadcast of one-row sides.
+    Each input is a global aggregate with exactly one row and its own columns. The rows
+    are stacked (each filling only its own columns) and folded by one more global
+    aggregate, in which every column has at most one non-null value.
     """
-    keyed = [f.withColumn("__one", F.lit(1)) for f in frames]
-    return reduce(lambda a, b: a.join(b, "__one"), keyed).drop("__one")
+    fields = [f for frame in frames for f in frame.schema.fields]
+    names = [f.name for f in fields]
+    aligned = []
+    for frame in frames:
+        own = set(frame.columns)
+        aligned.append(frame.select(*[F.col(f.name) if f.name in own else F.lit(None).cast(f.dataType).alias(f.name)
+                                      for f in fields]))
+    stacked = reduce(lambda a, b: a.unionByName(b), aligned)
+    return stacked.agg(*[F.max(n).alias(n) for n in names])
 
 
 def row_count(df: DataFrame, name: str) -> DataFrame:

@@ -81,13 +81,12 @@ class TagTraining:
     def holdout_errors(self, model: M.TextModel) -> DataFrame:
         """Hold-out RMSE of the model and of predicting the training mean."""
         scored = M.predict_rating(self.test, "tag", model, "pred")
-        mean = self.train.agg((F.sum(F.col("rating") * F.col("mult")) / F.sum("mult")).alias("train_mean"))
-        both = X.one_row_attach(scored, mean)
+        mean = self.train.agg((F.sum(F.col("rating") * F.col("mult")) / F.sum("mult")).alias("m")).scalar()
         w = F.col("mult")
-        return both.agg(
+        return scored.agg(
             F.sum(w).alias("n_test"),
             F.sqrt(F.sum(w * M.squared_error("pred", "rating")) / F.sum(w)).alias("holdout_rmse"),
-            F.sqrt(F.sum(w * M.squared_error("train_mean", "rating")) / F.sum(w)).alias("baseline_rmse"))
+            F.sqrt(F.sum(w * M.squared_error(mean, "rating")) / F.sum(w)).alias("baseline_rmse"))
 
 
 def _training(spark, root, name):
@@ -283,12 +282,12 @@ def train_document_quality_model(spark: SparkSession, root: str, out_dir: str |
     model.save(f"{out}/model")
     saved = M.load_model(spark, f"{out}/model")
     test = rows.where(F.col("is_test"))
-    mean = train.agg(F.avg("label").alias("train_mean"))
-    scored = X.one_row_attach(M.predict_by_key(test, "doc_id", "text", saved, "pred", terms_col="terms"), mean)
+    mean = train.agg(F.avg("label").alias("m")).scalar()
+    scored = M.predict_by_key(test, "doc_id", "text", saved, "pred", terms_col="terms")
     errors = store(scored.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sqrt(F.avg(M.squared_error("pred", "label"))).alias("holdout_rmse"),
-        F.sqrt(F.avg(M.squared_error("train_mean", "label"))).alias("baseline_rmse")), f"{out}/holdout").first()
+        F.sqrt(F.avg(M.squared_error(mean, "label"))).alias("baseline_rmse")), f"{out}/holdout").first()
     write_lines(spark, [f"holdout_rmse:{errors['holdout_rmse']} baseline_rmse:{errors['baseline_rmse']}"],
                 f"{out}/report")
     return saved.coefficients()
