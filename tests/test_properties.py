@@ -96,3 +96,17 @@ def test_native_scoring_has_no_python_and_broadcasts_the_model(spark, tmp_dir):
         ._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "MapInPandas" not in plan
     assert "BroadcastExchange" in plan
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\' йё;\\')), max_size=12)),
+                min_size=1, max_size=12))
+def test_csv_round_trip_keeps_any_text(spark, texts):
+    import tempfile
+    from kinora.sources.csv_io import read_csv_table, write_csv_table
+    from kinora.sources.tables import TAGS_SCHEMA
+    rows = [(i, 1, t, i) for i, t in enumerate(texts)]
+    path = tempfile.mkdtemp(prefix="kinora-csv-") + "/t.csv"
+    write_csv_table(spark.createDataFrame(rows, TAGS_SCHEMA), path)
+    back = sorted(tuple(r) for r in read_csv_table(spark, path, TAGS_SCHEMA).collect())
+    assert back == sorted((i, 1, t if t != "" else None, i) for i, t in enumerate(texts))
