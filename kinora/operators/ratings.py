@@ -40,17 +40,26 @@ def row_count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
+def distinct_count(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Exact number of distinct values of one column, a null counting as one value.
+
+    ``distinct`` combines map-side, so only each task's distinct values are shuffled.
+    """
+    return df.select(col).distinct().agg(F.count(F.lit(1)).alias(name))
+
+
 def ratings_headline(ratings: DataFrame, threshold: float = GOOD_RATING) -> DataFrame:
-    """ratingsCount, filmsUnique, usersUnique and goodRating in one scan of ratings.
+    """ratingsCount, filmsUnique, usersUnique and goodRating as one row.
 
-    Distinct counts wrap the column in a struct so that a null id counts as one value.
+    Each distinct count is its own single-column aggregate: two column scans are cheaper
+    than the row-tripling expansion Spark plans for several distinct counts in one
+    aggregate.
     """
-    return ratings.agg(
-        F.count(F.lit(1)).alias("ratingsCount"),
-        F.count_distinct(F.struct("movieId")).alias("filmsUnique"),
-        F.count_distinct(F.struct("userId")).alias("usersUnique"),
-        F.count_if(F.col("rating") >= F.lit(threshold)).alias("goodRating"),
-    )
+    counts = ratings.agg(F.count(F.lit(1)).alias("ratingsCount"),
+                         F.count_if(F.col("rating") >= F.lit(threshold)).alias("goodRating"))
+    return one_row(counts, distinct_count(ratings, "movieId", "filmsUnique"),
+                   distinct_count(ratings, "userId", "usersUnique")) \
+        .select("ratingsCount", "filmsUnique", "usersUnique", "goodRating")
 
 
 def time_lag(tag_ts, rating_ts) -> Column:
