@@ -15,9 +15,9 @@ def _counts(spark, lines):
 
 
 def test_whitespace_tokens_keep_case_and_punctuation(spark):
-    got = _counts(spark, ["Innsmouth Innsmouth, innsmouth\tInnsmouth", "a\x0bb c d", "", "   ", None,
+    got = _counts(spark, ["Marrowmere Marrowmere, marrowmere\tMarrowmere", "a\x0bb c d", "", "   ", None,
                           "x\r", "y\fz"])
-    assert got == {"Innsmouth": 2, "Innsmouth,": 1, "innsmouth": 1, "a\x0bb": 1, "c d": 1,
+    assert got == {"Marrowmere": 2, "Marrowmere,": 1, "marrowmere": 1, "a\x0bb": 1, "c d": 1,
                    "x": 1, "y": 1, "z": 1}
 
 
