@@ -45,3 +45,21 @@ def test_committed_batch_is_not_applied_twice(spark, tmp_dir):
     os.makedirs(f"{root}/v=1/t")
     assert state.latest_version(spark, root) == 0
     assert state.latest_version(spark, root, before=0) is None
+
+
+def test_live_scores_keep_latest_answer_whatever_the_arrival_order(spark, tmp_dir):
+    from kinora.sources.tables import PREDICTIONS_SCHEMA
+    import datetime as dt
+    src, out, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
+    t = [dt.datetime(2024, 1, 1, 0, 0, s) for s in range(6)]
+    # Answer logs made up for the test: item 1 is answered right at t3, and an older
+    # wrong answer from t1 arrives later; item 2 is first wrong, then rerun right.
+    _land(spark, [("m", "scene_qa_ru", 1, "да", "да", "m/2", t[3]),
+                  ("m", "scene_qa_ru", 2, "нет", "да", "m/1", t[1])], PREDICTIONS_SCHEMA, src, "f1")
+    jobs.start_benchmark_scores(spark, src, out, ckpt, max_files=1)
+    _land(spark, [("m", "scene_qa_ru", 1, "нет", "да", "m/1", t[1]),
+                  ("m", "scene_qa_ru", 2, "да", "да", "m/2", t[4]),
+                  ("m", "scene_qa_ru", 2, "да", "да", "m/2", t[4])], PREDICTIONS_SCHEMA, src, "f2")
+    jobs.start_benchmark_scores(spark, src, out, ckpt, max_files=1)
+    r = jobs.benchmark_scores_result(spark, out).collect()
+    assert [(x.model, x.task, x.n, x.correct, x.score) for x in r] == [("m", "scene_qa_ru", 2, 2, 1.0)]
