@@ -6,6 +6,8 @@ All hashes are 64-bit. A prefix array holds the running sum of ``value[i] * BASE
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -107,3 +109,15 @@ def covered(count: int, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Which of ``count`` places lie in any range [first, last)."""
     steps = np.bincount(first, minlength=count + 1) - np.bincount(last, minlength=count + 1)
     return np.cumsum(steps[:count]) > 0
+
+
+def slices(batches: Iterable[pa.RecordBatch], most: int = 1 << 22) -> Iterator[pa.Table]:
+    """Cut batches so that the ``text`` columns hold about ``most`` bytes, whatever the texts' lengths."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        _, bounds = utf8(table["text"])
+        start = 0
+        while start < table.num_rows:
+            end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + most, "right")) - 1)
+            yield table.slice(start, end - start)
+            start = end
