@@ -44,10 +44,14 @@ def block_of(documents: pa.Table) -> int:
     return documents["block"][0].as_py()
 
 
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each key: buckets are even ranges of the keys' upper half."""
+    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
 def asked(block: int, keys: np.ndarray, buckets: int, **values: np.ndarray) -> pa.Table:
-    """Rows that deal distinct ascending keys to buckets; a bucket is a range of key values."""
-    edges = [-(-(i << 64) // buckets) for i in range(1, buckets)]
-    bounds = np.concatenate(([0], np.searchsorted(keys, np.array(edges, np.uint64)), [len(keys)])).astype(np.int32)
+    """Rows that deal distinct ascending keys, with the values given for each, to their buckets."""
+    bounds = np.searchsorted(bucket_of(keys, buckets), np.arange(buckets + 1)).astype(np.int32)
     lists = {"keys": keys.view(np.int64), **values}
     rows = pa.table({
         "bucket": pa.array(np.arange(buckets, dtype=np.int32)),

@@ -38,13 +38,13 @@ def _join_kept(table: pa.Table, removed: np.ndarray) -> pa.Table:
     chosen[ends[kept[blank]]] = True
     lengths = np.concatenate(([0], np.cumsum(chosen)))[bounds]
     gone = np.concatenate(([0], np.cumsum(removed)))[words]
-    out = {"doc_id": table["doc_id"], "n_words": np.diff(words), "n_removed": np.diff(gone),
+    out = {"doc_id": table["doc_id"], "text": table["text"], "n_words": np.diff(words), "n_removed": np.diff(gone),
            "kept": strings(data[chosen], lengths)}
     return pa.table(out | ({"row": table["row"]} if "row" in table.column_names else {}))
 
 
 def drop_repeated_passages(documents: DataFrame, *carried: str, window: int = 20) -> DataFrame:
-    """doc_id, n_words, n_removed and the ``kept`` words of each document, joined by single blanks.
+    """doc_id, text, n_words, n_removed and ``kept``, the words that stay, joined by single blanks.
 
     A word goes if it lies in a run of ``window`` words that also starts earlier: in a document
     of smaller id, or before it in the same one. Runs are judged on the input. Words are what
@@ -58,7 +58,7 @@ def drop_repeated_passages(documents: DataFrame, *carried: str, window: int = 20
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
     row = [T.StructField("row", documents.select(*(f"`{c}`" for c in carried)).schema)] if carried else []
-    schema = T.StructType([documents.schema["doc_id"], T.StructField("n_words", T.LongType()),
+    schema = T.StructType([documents.schema["doc_id"], documents.schema["text"], T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType()), *row])
     search = Search(_words, window, PERIOD, COVER, first_stays=True)
     return without_repeats(blocks.in_blocks(documents, *carried), search, _join_kept, schema)
