@@ -118,7 +118,7 @@ def _verified(similarity: float):
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = pa.Table.from_batches([batch.slice(start, 256)])
-                sides = [words(part.select([c]).rename_columns(["text"])) for c in ("text", "other_text")]
+                sides = [words(part.select([c]).rename_columns(["text"])) for c in ("one", "other")]
                 sets = [shingles(*side) for side in sides]
                 near, pairs = [], []
                 for i in range(part.num_rows):
@@ -189,10 +189,11 @@ def near_copies(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     pairs = company.join(leaders, ["number", "sketch"]).where("doc_id != b")
     pairs = store(pairs.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct(), f"{folder}/pairs")
 
-    texts = known.select(F.col("doc_id").alias("a"), "text")
-    others = known.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text"))
-    links = pairs.join(texts, "a").join(others, "b").select("a", "b", "text", "other_text").mapInArrow(
-        _verified(similarity), "a long, b long")
+    # Both joins deal the texts out alike, so Spark does it once; the hint keeps that plan at any size.
+    texts = known.hint("merge")
+    paired = pairs.join(texts, pairs["a"] == texts["doc_id"]).select("a", "b", F.col("text").alias("one"))
+    paired = paired.join(texts, paired["b"] == texts["doc_id"]).select("a", "b", "one", F.col("text").alias("other"))
+    links = paired.mapInArrow(_verified(similarity), "a long, b long")
     links = store(links, f"{folder}/links")
     roots = connected(links.union(copies), folder)
     ids = documents.select("doc_id")
