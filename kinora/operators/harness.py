@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kinora.functions.workers import once_per_worker
 from kinora.operators.evaluation import CHOICE_TASK, OPEN_TASK
 
 ITEM_COLUMNS = ["task", "item_id", "question", "options", "answer"]
-_MODEL_CACHE: dict = {}
 
 
 def benchmark_items(qa_items: DataFrame, choice_items: DataFrame) -> DataFrame:
@@ -35,9 +35,7 @@ def answer_items(items: DataFrame, model: str, load_model, run_id: str) -> DataF
                            T.StructField("prediction", T.StringType()), T.StructField("answer", T.StringType())])
 
     def run(batches):
-        predict = _MODEL_CACHE.get(key)
-        if predict is None:
-            predict = _MODEL_CACHE[key] = load_model()
+        predict = once_per_worker(key, load_model)
         for pdf in batches:
             answers = list(predict(pdf[["task", "item_id", "question", "options"]]))
             yield pd.DataFrame({"task": pdf["task"], "item_id": pdf["item_id"],

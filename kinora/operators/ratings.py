@@ -187,9 +187,10 @@ def rating_check(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every ratings row with ``reason``: null when valid, else the first failing check.
 
     Checks in order: a missing field, a rating off the half-step scale, an unknown movie.
-    The movie lookup is a left join against the distinct movie ids.
+    Movie ids are unique in ``movies``; without a grouping below it, Spark can split the
+    join where one movie holds a large share of the ratings.
     """
-    known = movies.select("movieId").distinct().withColumn("_known", F.lit(True))
+    known = movies.select("movieId").withColumn("_known", F.lit(True))
     j = ratings.join(known, "movieId", "left")
     missing = (F.col("userId").isNull() | F.col("movieId").isNull()
                | F.col("rating").isNull() | F.col("timestamp").isNull())

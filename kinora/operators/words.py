@@ -8,9 +8,6 @@ from pyspark.sql import types as T
 
 from kinora.functions.text import whitespace_tokens
 
-# Term lists up to this size are broadcast to the token scan; longer lists are shuffled.
-BROADCAST_TERMS_LIMIT = 100_000
-
 
 def tokens(df: DataFrame, col: str = "value") -> DataFrame:
     """One row per whitespace token of ``col`` (column ``word``); null text gives none."""
@@ -33,15 +30,13 @@ def term_count(counts: DataFrame, term: str) -> DataFrame:
 def term_counts(spark: SparkSession, df: DataFrame, terms: list[str], col: str = "value") -> DataFrame:
     """Exact counts of the listed terms, 0 for absent ones, one row per distinct term.
 
-    Tokens are filtered to the listed terms before counting, so only matching tokens are
-    shuffled. The list is the caller's and is broadcast only below a fixed size.
+    All words are counted first, which shuffles one row per word and task, however common
+    the word; the list then picks its counts.
     """
     wanted = spark.createDataFrame([(t,) for t in dict.fromkeys(terms)],
                                    T.StructType([T.StructField("term", T.StringType())]))
-    side = F.broadcast(wanted) if len(terms) <= BROADCAST_TERMS_LIMIT else wanted
-    hits = (tokens(df, col).join(side, F.col("word") == F.col("term"), "left_semi")
-            .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    return (wanted.join(hits, wanted.term == hits.word, "left")
+    counts = word_count(df, col)
+    return (wanted.join(counts, wanted.term == counts.word, "left")
             .select("term", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kinora.operators import sketches, words
 from kinora.plans.common import out_folder
 from kinora.sources.tables import load_table
-from kinora.sources.text_io import read_word_counts, write_lines, write_word_counts
+from kinora.sources.text_io import read_text_lines, read_word_counts, write_lines, write_word_counts
 
 DEFAULT_TERM = "Marrowmere"
 # Default lookup list: spellings of the frequent place name, a common English word,
@@ -53,6 +53,20 @@ def corpus_term_report(spark: SparkSession, root: str, term: str = DEFAULT_TERM,
     return result
 
 
+def word_count_text_files(spark: SparkSession, folder: str, term: str = DEFAULT_TERM,
+                          out_dir: str | None = None) -> DataFrame:
+    """Count the words of every plain-text file under ``folder`` and report one word's count.
+
+    Writes ``<out>/word_counts`` (``word<TAB>count``, sorted by word) and the bare count of
+    ``term`` to ``<out>/term_count``; both replace earlier output. A failed count raises.
+    """
+    out = out_folder(spark, out_dir, "word_count_text_files")
+    write_word_counts(words.word_count(read_text_lines(spark, folder)), f"{out}/word_counts")
+    counts = read_word_counts(spark, f"{out}/word_counts")
+    write_lines(spark, [str(words.term_count(counts, term).first()["count"])], f"{out}/term_count")
+    return counts
+
+
 def word_counts_file_round_trip(spark: SparkSession, root: str, out_dir: str | None = None,
                                 parts: int = 4) -> DataFrame:
     """Store the corpus word counts over several part files and read them back typed."""

@@ -13,7 +13,3 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 def reference_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
-
-
-def all_reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, sf_dir
+from table_checks import assert_same_rows, sf_dir
 from kinora.operators import sketches, words
 from kinora.plans import corpus_jobs as C
 from kinora.plans import ratings_jobs as J

@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, sf_dir
+from table_checks import assert_same_rows, sf_dir
 from kinora.operators import evaluation as E
 from kinora.plans import evaluation_jobs as V
 from kinora.plans.reference_sql import reference_sql

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, sf_dir
+from table_checks import assert_same_rows, sf_dir
 from kinora.operators.ratings import latest_per_pair
 from kinora.plans import ingest_jobs as IJ
 from kinora.plans.reference_sql import reference_sql

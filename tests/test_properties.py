@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from kinora.operators import features as X
 from kinora.operators import ratings as R
 from kinora.operators import regression as M

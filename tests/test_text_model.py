@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, sf_dir
+from table_checks import assert_same_rows, sf_dir
 from kinora.functions.text import ngrams, word_tokens
 from kinora.operators import features as X
 from kinora.operators import regression as M
