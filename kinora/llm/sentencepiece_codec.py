@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -11,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from kinora.functions.workers import once_per_worker
 from kinora.llm.spans import slices
 
-#: Segments whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Segments whose ids a worker remembers before it starts afresh.
+REMEMBERED = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -86,16 +88,21 @@ class Paths:
         the window held stays within a few times the longest piece, however long the text is.
         """
         text, last, check = "", [""], 4 * self.longest  # last: of the path to each boundary, the last piece
-        for character in stream:
+        gone = 0  # characters forgotten
+        scores, tails, fit = self.scores, self.tails, self.fit
+        for end, character in enumerate(stream, 1):
+            end -= gone
             text += character
-            end = len(text)
             piece = character
-            for start in range(end - 1, max(-1, end - self.longest - 1), -1):
+            for start in range(end - 1, -1, -1):
                 tail = text[start:end]
-                if tail not in self.tails:
+                if tail not in tails:
                     break
-                if tail in self.scores and (not last[start] or self.neighbours(last[start], tail)):
-                    piece = tail
+                if tail in scores:
+                    before = last[start]
+                    if not before or fit.get((before, tail)) or (before, tail) not in fit and self.neighbours(before, tail):
+                        piece = tail
+                        break
             last.append(piece)
             if end >= check:
                 paths = [self.boundaries(last, i) for i in range(end - self.longest + 1, end + 1)]
@@ -103,7 +110,7 @@ class Paths:
                 if settled:
                     yield from self.path(last, settled)
                     # The last settled piece stays in front, as the next one must get on with it.
-                    text, last = text[settled:], last[settled:]
+                    text, last, gone = text[settled:], last[settled:], gone + settled
                 check = len(text) + 4 * self.longest
         yield from self.path(last, len(text))
 
@@ -163,8 +170,10 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, text: str = "
     rest = documents.drop(*added)
     renamed = rest if text == "text" else rest.withColumn("text", rest[text])
 
+    key = uuid.uuid4().hex  # a worker's later tasks of this job go on with the segments it knows
+
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = once_per_worker(key, lambda: Encoder(vocabulary))
         for table in slices(batches):
             parts = [encoder.encode(x or "") for x in table["text"].to_pylist()]
             bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in parts]))).astype(np.int32)
