@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 BLOCK_BITS = 9
 
 ASKED = "bucket int, block long, keys array<bigint>"
+ASKED_SHORT = "bucket int, block long, keys array<int>"
 ANSWERED = "block long, keys array<bigint>"
 
 
@@ -51,8 +52,33 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 def asked(block: int, keys: np.ndarray, buckets: int, **values: np.ndarray) -> pa.Table:
     """Rows that deal distinct ascending keys, with the values given for each, to their buckets."""
-    bounds = np.searchsorted(bucket_of(keys, buckets), np.arange(buckets + 1)).astype(np.int32)
-    lists = {"keys": keys.view(np.int64), **values}
+    return _dealt(block, bucket_of(keys, buckets), buckets, keys=keys.view(np.int64), **values)
+
+
+def shortened(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket and the lower 32 bits of each key, for searches that may find a few keys too many.
+
+    Buckets grow in number with the corpus, so the share of wrong finds does not.
+    """
+    return bucket_of(keys, buckets).astype(np.uint64) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
+
+
+def asked_short(block: int, keys: np.ndarray, buckets: int) -> pa.Table:
+    """Deal distinct ascending keys from ``shortened`` to their buckets, in half the space."""
+    return _dealt(block, keys >> np.uint64(32), buckets, keys=keys.astype(np.uint32).view(np.int32))
+
+
+def lengthened(table: pa.Table) -> pa.Table:
+    """The rows of ``asked_short`` with the keys as ``shortened`` gave them."""
+    lists = table["keys"].combine_chunks()
+    ends = lists.offsets.to_numpy()
+    bucket = np.repeat(table["bucket"].to_numpy().astype(np.int64) << 32, np.diff(ends))
+    keys = lists.flatten().to_numpy().view(np.uint32) | bucket
+    return pa.table({"block": table["block"], "keys": pa.ListArray.from_arrays(pa.array(ends - ends[0]), pa.array(keys))})
+
+
+def _dealt(block: int, bucket: np.ndarray, buckets: int, **lists: np.ndarray) -> pa.Table:
+    bounds = np.searchsorted(bucket, np.arange(buckets + 1)).astype(np.int32)
     rows = pa.table({
         "bucket": pa.array(np.arange(buckets, dtype=np.int32)),
         "block": pa.array(np.full(buckets, block, np.int64)),
@@ -76,22 +102,24 @@ def answer(table: pa.Table, chosen: np.ndarray) -> pa.Table:
     return pa.table({"block": table["block"].combine_chunks(), "keys": lists}).filter(pa.array(np.diff(kept) > 0))
 
 
-def in_other_blocks(table: pa.Table) -> pa.Table:
-    """Answer with the keys that several blocks hold."""
+def holders(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Of each key, in the order of ``flat``: whether a row before holds it, and whether one behind does."""
     keys = flat(table)
-    order = np.argsort(keys)
+    order = np.argsort(keys, kind="stable")
     same = keys[order][1:] == keys[order][:-1]
-    chosen = np.zeros(len(keys), bool)
-    chosen[order[1:]] = same
-    chosen[order[:-1]] |= same
-    return answer(table, chosen)
+    before, behind = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+    before[order[1:]] = same
+    behind[order[:-1]] = same
+    return before, behind
+
+
+def in_other_blocks(table: pa.Table) -> pa.Table:
+    """Answer with the keys that several blocks hold."""
+    before, behind = holders(table)
+    return answer(table, before | behind)
 
 
 def in_earlier_blocks(table: pa.Table) -> pa.Table:
     """Answer with the keys that a block of smaller ids also holds."""
     table = table.sort_by("block")
-    keys = flat(table)
-    order = np.argsort(keys, kind="stable")
-    chosen = np.zeros(len(keys), bool)
-    chosen[order[1:]] = keys[order][1:] == keys[order][:-1]
-    return answer(table, chosen)
+    return answer(table, holders(table)[0])

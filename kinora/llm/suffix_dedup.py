@@ -12,9 +12,8 @@ from kinora.llm import blocks
 from kinora.llm.repeats import Search, without_repeats
 from kinora.llm.spans import BYTE_VALUES, strings, utf8
 
-#: Every distance modulo 273 is a difference of two of these residues.
-PERIOD = 273
-COVER = (1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234, 239, 256)
+#: Every distance modulo 133 is a difference of two of these residues.
+PERIOD, COVER = 133, (1, 11, 16, 40, 41, 43, 52, 60, 74, 78, 121, 128)
 
 
 def _bytes(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
