@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from pyspark.sql import types as T
 from kinora.functions.workers import once_per_worker
 from kinora.llm.spans import slices
 
+#: ASCII characters that are neither letters, digits nor the blank.
+MARKS = {c for c in map(chr, range(1, 128)) if not c.isalnum() and c != " "}
 #: Segments whose ids a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
@@ -61,6 +64,17 @@ def merged(text: str, scores: dict[str, float]) -> list[str]:
         parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
 
+class Fits(dict):
+    """Whether two pieces, in this order, are the encoding of their joined text; worked out when first asked."""
+
+    def __init__(self, scores: dict[str, float]):
+        self.scores = scores
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        self[pair] = fit = merged("".join(pair), self.scores) == list(pair)
+        return fit
+
+
 class Paths:
     """Splits a stream of characters into pieces as byte-pair encoding would, from left to right.
 
@@ -69,16 +83,10 @@ class Paths:
     """
 
     def __init__(self, scores: dict[str, float]):
-        self.scores = scores
         self.longest = max(map(len, scores), default=1)
-        self.tails = {piece[i:] for piece in scores for i in range(len(piece))}
-        self.fit: dict[tuple[str, str], bool] = {}
-
-    def neighbours(self, left: str, right: str) -> bool:
-        known = self.fit.get((left, right))
-        if known is None:
-            known = self.fit[left, right] = merged(left + right, self.scores) == [left, right]
-        return known
+        #: Every ending of a piece, and whether it is a piece itself.
+        self.tails = {piece[i:]: piece[i:] in scores for piece in scores for i in range(len(piece))}
+        self.fits = Fits(scores)
 
     def pieces(self, stream: Iterable[str]) -> Iterator[str]:
         """Yield pieces as soon as they are settled.
@@ -89,18 +97,19 @@ class Paths:
         """
         text, last, check = "", [""], 4 * self.longest  # last: of the path to each boundary, the last piece
         gone = 0  # characters forgotten
-        scores, tails, fit = self.scores, self.tails, self.fit
+        tails, fits = self.tails, self.fits
         for end, character in enumerate(stream, 1):
             end -= gone
             text += character
             piece = character
             for start in range(end - 1, -1, -1):
                 tail = text[start:end]
-                if tail not in tails:
+                whole = tails.get(tail)
+                if whole is None:
                     break
-                if tail in scores:
+                if whole:
                     before = last[start]
-                    if not before or fit.get((before, tail)) or (before, tail) not in fit and self.neighbours(before, tail):
+                    if not before or fits[before, tail]:
                         piece = tail
                         break
             last.append(piece)
@@ -129,16 +138,26 @@ class Encoder(dict):
     """Ids of each segment of text as int32 bytes, worked out when a segment is first met.
 
     Segments are cut where no piece can reach across: before blanks that follow another
-    character, if no piece has a blank there, and around characters that only occur alone.
+    character, if no piece has a blank there, around characters that only occur alone, and between
+    letters and those marks that no piece joins to a letter.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.paths = vocabulary, Paths(vocabulary.scores)
-        joined = {c for piece in vocabulary.ids if len(piece) > 1 for c in piece}
-        alone = "".join(re.escape(c) for c in map(chr, range(1, 128)) if c != " " and c not in joined)
-        crossing = any(re.search("[^ ] ", piece) for piece in vocabulary.ids)
-        lone = f"[{alone}]|" if alone else ""
-        self.segments = re.compile(rf"{lone}[^{alone}]+" if crossing else rf"{lone} *[^ {alone}]+| +", re.S).findall
+        joined = {pair for piece in vocabulary.ids for pair in zip(piece, piece[1:])}
+        beside = {c for pair in joined for c in pair}
+        group = lambda characters: "".join(map(re.escape, sorted(characters)))
+        alone, marks = group(MARKS - beside), group(MARKS & beside)
+        # Few other characters share a piece with a mark; next to these, only blanks cut.
+        sticky = group({c for pair in joined if MARKS & {*pair} for c in pair} - MARKS - {" "})
+        kinds = [f"[{alone}]"] if alone else []
+        if any(b == " " != a for a, b in joined):
+            kinds.append(f"[^{alone}]+" if alone else ".+")
+        else:
+            end = f"(?![{sticky}])" if sticky else ""
+            kinds += [f" *[{marks}]++{end}"] if marks else []
+            kinds += [f" *[^ {alone}{marks}{sticky}]++{end}", f" *[^ {alone}]+", " +"]
+        self.segments = re.compile("|".join(kinds), re.S).findall
 
     def __missing__(self, segment: str) -> bytes:
         ids: list[int] = []
@@ -147,7 +166,7 @@ class Encoder(dict):
             ids += [known] if known is not None else [self.vocabulary.byte_ids[b] for b in piece.encode()]
         if len(self) >= REMEMBERED:
             self.clear()
-        self[segment] = out = np.array(ids, np.int32).tobytes()
+        self[segment] = out = array("i", ids).tobytes()
         return out
 
     def encode(self, text: str) -> bytes:
