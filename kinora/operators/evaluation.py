@@ -35,20 +35,27 @@ def current_answers(predictions: DataFrame) -> DataFrame:
         .select("model", "task", "item_id", "prediction", "answer", "run_id", "logged_at")
 
 
-def current_hits(predictions: DataFrame, keys=ANSWER_KEY) -> DataFrame:
-    """(*keys, hit) of the latest logged answer per key, for scoring.
+def timed_hit() -> Column:
+    """Time and hit of a logged answer in one bigint (``micros * 2 + hit``).
 
-    Time and hit are packed into one bigint (``micros * 2 + hit``) so the latest answer is
-    a plain ``max``: a hash aggregate with fixed-width buffers, where a max over a struct
-    holding strings would need a sort-based aggregate. Rows logged at the same time are
+    The latest answer is then a plain ``max``: a hash aggregate with fixed-width buffers, where a max
+    over a struct holding strings would need a sort-based aggregate. Rows logged at the same time are
     copies, so their hits agree.
     """
-    micros = F.coalesce(F.unix_micros("logged_at"), F.lit(-(1 << 61)))
-    packed = micros * F.lit(2) + hit()
-    return (predictions.groupBy(*keys).agg(F.max(packed).alias("_p"))
+    return F.coalesce(F.unix_micros("logged_at"), F.lit(-(1 << 61))) * F.lit(2) + hit()
+
+
+def latest_hits(timed: DataFrame, keys=ANSWER_KEY) -> DataFrame:
+    """(*keys, hit) of the latest answer per key, from rows with a ``timed_hit``."""
+    return (timed.groupBy(*keys).agg(F.max("timed_hit").alias("_p"))
             .select(*keys, F.pmod(F.col("_p"), F.lit(2)).cast("int").alias("hit")))
 
 
+def current_hits(predictions: DataFrame, keys=ANSWER_KEY) -> DataFrame:
+    """(*keys, hit) of the latest logged answer per key, for scoring."""
+    return latest_hits(predictions.select(*keys, timed_hit().alias("timed_hit")), keys)
+
+
 def hit(prediction="prediction", answer="answer") -> Column:
     """1 when the prediction equals the gold answer exactly, else 0; null is a miss."""
     p = F.col(prediction) if isinstance(prediction, str) else prediction

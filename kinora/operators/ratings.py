@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PAIR_KEYS = ["userId", "movieId"]
 GOOD_RATING = 4.0
@@ -36,32 +37,6 @@ def one_row(*frames: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(n).alias(n) for n in names])
 
 
-def row_count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def distinct_count(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Exact number of distinct values of one column, a null counting as one value.
-
-    ``distinct`` combines map-side, so only each task's distinct values are shuffled.
-    """
-    return df.select(col).distinct().agg(F.count(F.lit(1)).alias(name))
-
-
-def ratings_headline(ratings: DataFrame, threshold: float = GOOD_RATING) -> DataFrame:
-    """ratingsCount, filmsUnique, usersUnique and goodRating as one row.
-
-    Each distinct count is its own single-column aggregate: two column scans are cheaper
-    than the row-tripling expansion Spark plans for several distinct counts in one
-    aggregate.
-    """
-    counts = ratings.agg(F.count(F.lit(1)).alias("ratingsCount"),
-                         F.count_if(F.col("rating") >= F.lit(threshold)).alias("goodRating"))
-    return one_row(counts, distinct_count(ratings, "movieId", "filmsUnique"),
-                   distinct_count(ratings, "userId", "usersUnique")) \
-        .select("ratingsCount", "filmsUnique", "usersUnique", "goodRating")
-
-
 def time_lag(tag_ts, rating_ts) -> Column:
     """Signed seconds from the rating to the tag; negative when the tag came first."""
     t = F.col(tag_ts) if isinstance(tag_ts, str) else tag_ts
@@ -81,48 +56,85 @@ def pair_events(ratings: DataFrame, tags: DataFrame, keys=PAIR_KEYS) -> DataFram
                     time_lag("tag_ts", "rating_ts").alias("timeDiff")))
 
 
-def mean_time_lag(ratings: DataFrame, tags: DataFrame, keys=PAIR_KEYS,
-                  name: str = "timeDifference") -> DataFrame:
-    """Mean signed tag-minus-rating lag over all k*m pairs, without building the pairs.
-
-    Per pair of keys, sum_{i,j}(t_j - r_i) = k * sum(t) - m * sum(r) over the non-null
-    times. Both sides are reduced to one row per key first, so a key with many ratings
-    and tags costs two counters instead of k*m joined rows. Sums are exact decimals and
-    become a double only at the end. Null when no pair has both times.
-    """
-    dec = "decimal(20,0)"
-    r = (ratings.where(F.col("timestamp").isNotNull())
-         .groupBy(*keys)
-         .agg(F.count(F.lit(1)).alias("k"), F.sum(F.col("timestamp").cast(dec)).alias("sr")))
-    t = (tags.where(F.col("timestamp").isNotNull())
-         .groupBy(*keys)
-         .agg(F.count(F.lit(1)).alias("m"), F.sum(F.col("timestamp").cast(dec)).alias("st")))
-    j = r.join(t, keys, "inner")
-    total = F.sum(F.col("k").cast("decimal(20,0)") * F.col("st")
-                  - F.col("m").cast("decimal(20,0)") * F.col("sr"))
-    pairs = F.sum(F.col("k").cast("decimal(20,0)") * F.col("m").cast("decimal(20,0)"))
-    return j.agg((total.cast("double") / pairs.cast("double")).alias(name))
-
-
 def group_means(df: DataFrame, key: str = "userId", value: str = "rating",
                 count_name: str = "n_ratings", mean_name: str = "mean_rating") -> DataFrame:
     """Per key: number of non-null values and their mean (null if none)."""
     return df.groupBy(key).agg(F.count(value).alias(count_name), F.avg(value).alias(mean_name))
 
 
-def mean_of_means(df: DataFrame, key: str = "userId", value: str = "rating",
-                  name: str = "avgRating") -> DataFrame:
-    """Unweighted mean over keys of each key's mean, so every key counts once."""
-    return df.groupBy(key).agg(F.avg(value).alias("_m")).agg(F.avg("_m").alias(name))
+PAIR_SUMS_SCHEMA = T.StructType([
+    T.StructField("userId", T.LongType()), T.StructField("movieId", T.LongType()),
+    T.StructField("n_ratings", T.LongType()), T.StructField("n_good", T.LongType()),
+    T.StructField("n_rated", T.LongType()), T.StructField("sum_rating", T.DoubleType()),
+    T.StructField("n_rating_times", T.LongType()), T.StructField("rating_times", T.DecimalType(20, 0)),
+    T.StructField("n_tags", T.LongType()), T.StructField("n_tag_times", T.LongType()),
+    T.StructField("tag_times", T.DecimalType(20, 0)),
+])
+
+
+def _as_pair_sums(df: DataFrame, **values: Column) -> DataFrame:
+    """Each row as the sums of one event; sums without a value are 0, or null for those of times and ratings."""
+    sums = PAIR_SUMS_SCHEMA.fields[2:]
+    empty = {f.name: F.lit(0 if f.name.startswith("n_") else None) for f in sums}
+    return df.select(*PAIR_KEYS, *[(empty | values)[f.name].cast(f.dataType).alias(f.name) for f in sums])
+
+
+def pair_events_as_sums(ratings: DataFrame, tags: DataFrame, threshold: float = GOOD_RATING) -> DataFrame:
+    """Rating and tag rows, stacked in the form that ``add_pair_sums`` adds up; works on streams too."""
+    time = F.col("timestamp")
+    timed = time.isNotNull().cast("bigint")
+    good = F.coalesce(F.col("rating") >= F.lit(threshold), F.lit(False)).cast("bigint")
+    rated = F.col("rating").isNotNull().cast("bigint")
+    return _as_pair_sums(ratings, n_ratings=F.lit(1), n_good=good, n_rated=rated, sum_rating=F.col("rating"),
+                         n_rating_times=timed, rating_times=time) \
+        .unionByName(_as_pair_sums(tags, n_tags=F.lit(1), n_tag_times=timed, tag_times=time))
+
+
+def add_pair_sums(sums: DataFrame) -> DataFrame:
+    """One row per user and movie with all its counts and sums."""
+    return sums.groupBy(*PAIR_KEYS).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name)
+                                          for f in PAIR_SUMS_SCHEMA.fields[2:]])
+
+
+def figures_of_pair_sums(pairs: DataFrame) -> DataFrame:
+    """The seven headline figures of the ratings report from one row per user and movie.
+
+    * ``timeDifference``: mean signed tag-minus-rating time over all k*m pairs of a rating and a tag of
+      the same user and movie, without building them: the lags of k ratings and m tags sum to
+      k * sum(tag times) - m * sum(rating times). Null when no pair has both times.
+    * ``avgRating``: mean over users of each user's mean rating.
+
+    Every row is dealt to its user and to its movie, so that both are counted in one pass.
+    """
+    both = F.col("userId").isNotNull() & F.col("movieId").isNotNull()
+    k, m = F.col("n_rating_times").cast("decimal(12,0)"), F.col("n_tag_times").cast("decimal(12,0)")
+    lags = F.when(both, k * F.col("tag_times") - m * F.col("rating_times")).cast("decimal(38,0)")
+    lagged = F.when(both, k * m).cast("decimal(38,0)")
+    counts = ["n_ratings", "n_tags", "n_good", "n_rated", "sum_rating"]
+    of_user = F.struct(F.lit(True).alias("is_user"), F.col("userId").alias("id"), *counts,
+                       lags.alias("lags"), lagged.alias("lagged"))
+    of_movie = F.struct(F.lit(False).alias("is_user"), F.col("movieId").alias("id"), "n_ratings",
+                        *[F.lit(0).cast("bigint").alias(c) for c in counts[1:-1]],
+                        F.lit(None).cast("double").alias("sum_rating"),
+                        *[F.lit(None).cast("decimal(38,0)").alias(c) for c in ("lags", "lagged")])
+    sides = pairs.select(F.inline(F.array(of_user, of_movie))).groupBy("is_user", "id") \
+        .agg(*[F.sum(c).alias(c) for c in [*counts, "lags", "lagged"]])
+    user, seen = F.col("is_user"), F.col("n_ratings") > 0
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(user, F.col(name))), F.lit(0)).cast("bigint")
+
+    return sides.agg(
+        total("n_ratings").alias("ratingsCount"), total("n_tags").alias("tagsCount"),
+        F.count_if(~user & seen).alias("filmsUnique"), F.count_if(user & seen).alias("usersUnique"),
+        total("n_good").alias("goodRating"),
+        F.try_divide(F.sum("lags").cast("double"), F.sum("lagged").cast("double")).alias("timeDifference"),
+        F.avg(F.when(user & (F.col("n_rated") > 0), F.col("sum_rating") / F.col("n_rated"))).alias("avgRating"))
 
 
 def ratings_figures(ratings: DataFrame, tags: DataFrame) -> DataFrame:
-    """The seven headline figures of the ratings report as one row."""
-    head = ratings_headline(ratings)
-    out = one_row(head, row_count(tags, "tagsCount"), mean_time_lag(ratings, tags),
-                  mean_of_means(ratings))
-    return out.select("ratingsCount", "tagsCount", "filmsUnique", "usersUnique",
-                      "goodRating", "timeDifference", "avgRating")
+    """The seven headline figures of the ratings report as one row; reads each table once."""
+    return figures_of_pair_sums(add_pair_sums(pair_events_as_sums(ratings, tags)))
 
 
 def label_tags(tags: DataFrame, ratings: DataFrame, keys=PAIR_KEYS) -> DataFrame:

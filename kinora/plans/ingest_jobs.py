@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinora.operators.ratings import PAIR_KEYS, latest_per_pair
 from kinora.plans.common import out_folder
-from kinora.sources import versioned
+from kinora.sources.bucketed import BucketedTable
 from kinora.sources.csv_io import ingest_if_absent, read_csv_table, write_csv_table
 from kinora.sources.tables import (CHOICE_ITEMS_SCHEMA, MOVIES_SCHEMA, QA_ITEMS_SCHEMA, RATINGS_SCHEMA,
                                    TAGS_SCHEMA, load_table)
@@ -60,11 +60,10 @@ def merge_ratings_upsert(spark: SparkSession, table: str, batch: DataFrame) -> D
     """Merge newer rating events into the stored current-ratings table at ``table``.
 
     Per (userId, movieId) the greatest timestamp wins, ties to the greater rating; new
-    pairs are inserted and nothing is deleted. Rows with a null field are skipped. The
-    result is written as a new complete version, so a stopped merge leaves the previous
-    version current, and merging the same batch again changes nothing.
+    pairs are inserted and nothing is deleted. Rows with a null field are skipped. Only the
+    buckets that the batch touches are rewritten; a stopped merge leaves the table as it was, and
+    merging the same batch again changes nothing.
     """
-    current = versioned.read_current(spark, table, RATINGS_SCHEMA)
-    merged = latest_per_pair(current.unionByName(batch.select(*RATINGS_SCHEMA.fieldNames())), PAIR_KEYS)
-    path = versioned.commit_version(merged, table)
-    return spark.read.parquet(path)
+    current = BucketedTable(spark, table, RATINGS_SCHEMA, PAIR_KEYS, latest_per_pair)
+    current.merge(batch)
+    return current.read()

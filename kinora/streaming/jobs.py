@@ -11,8 +11,8 @@ Sinks are exactly-once in one of three ways:
 * the file sink (``writeStream.parquet``), whose commit log lists only finished batches;
 * ``foreachBatch`` writing ``<out>/<name>/batch_id=<id>``: a replayed batch overwrites
   its own folder with the same rows;
-* ``foreachBatch`` with versioned state (``kinora.streaming.state``): running aggregates
-  are committed per batch id, and a replayed batch that was already committed is skipped.
+* ``foreachBatch`` merging into a ``BucketedTable`` under the batch id: a batch rewrites only the
+  buckets it touches, and a replayed one that was already merged is skipped.
 
 Each ``start_*`` function starts the query; with ``once=True`` (the default) it uses an
 ``availableNow`` trigger, processes what has landed, stops and returns the finished
@@ -21,21 +21,21 @@ query. Each ``*_result`` function reads the job's current result back.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kinora.operators import evaluation as E
 from kinora.operators import ratings as R
 from kinora.operators import regression as M
 from kinora.operators import results as RS
 from kinora.operators import words as W
+from kinora.plans.common import store
+from kinora.plans.ratings_jobs import REPORT_LAYOUT
+from kinora.sources.bucketed import BucketedTable
 from kinora.sources.result_files import RESULTS_GLOB, parse_result_documents, relative_source
 from kinora.sources.tables import PREDICTIONS_SCHEMA, RATINGS_SCHEMA, TAGS_SCHEMA, TEXT_LINES_SCHEMA
 from kinora.sources.text_io import report_lines, write_lines
-from kinora.streaming import state
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -89,78 +89,45 @@ def word_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ratings upsert
 
+def _current_ratings(spark: SparkSession, out: str) -> BucketedTable:
+    return BucketedTable(spark, f"{out}/current", RATINGS_SCHEMA, R.PAIR_KEYS, R.latest_per_pair)
+
+
 def start_ratings_upsert(spark: SparkSession, source: str, out: str, checkpoint: str,
                          max_files: int | None = None, once: bool = True):
     """Merge every batch of rating events into the stored current-ratings table."""
-    root = f"{out}/current"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if state.is_committed(spark, root, batch_id):
-            return
-        prev = state.read_table(spark, root, state.latest_version(spark, root, before=batch_id), "ratings",
-                                RATINGS_SCHEMA)
-        merged = R.latest_per_pair(prev.unionByName(batch.select(*RATINGS_SCHEMA.fieldNames())))
-        state.commit(spark, root, batch_id, {"ratings": merged})
-
     events = file_stream(spark, source, RATINGS_SCHEMA, max_files)
-    return _run(events.writeStream.foreachBatch(merge), checkpoint, once)
+    return _run(events.writeStream.foreachBatch(_current_ratings(spark, out).merge), checkpoint, once)
 
 
 def ratings_upsert_result(spark: SparkSession, out: str) -> DataFrame:
-    root = f"{out}/current"
-    return state.read_table(spark, root, state.latest_version(spark, root), "ratings", RATINGS_SCHEMA)
+    return _current_ratings(spark, out).read()
 
 
 # ---------------------------------------------------------------- benchmark scores
 
-DELTA_SCHEMA = T.StructType([T.StructField("model", T.StringType()), T.StructField("task", T.StringType()),
-                             T.StructField("dn", T.LongType()), T.StructField("dc", T.LongType())])
-ANSWER_STATE = T.StructType([T.StructField("ts", T.LongType()), T.StructField("hit", T.IntegerType())])
-
-
-def _answer_deltas(key, batches, group_state):
-    """Per (model, task, item): keep the latest answer's time and hit; emit the change
-    it makes to the (n, correct) counts of its model and task."""
-    model, task, _ = key
-    best_ts, best_hit = None, None
-    for pdf in batches:
-        i = pdf["ts"].idxmax()
-        ts, h = int(pdf.at[i, "ts"]), int(pdf.at[i, "hit"])
-        if best_ts is None or ts > best_ts:
-            best_ts, best_hit = ts, h
-    if group_state.exists:
-        old_ts, old_hit = group_state.get
-        if best_ts <= old_ts:
-            return
-        dn, dc = 0, best_hit - old_hit
-    else:
-        dn, dc = 1, best_hit
-    group_state.update((best_ts, best_hit))
-    if dn or dc:
-        yield pd.DataFrame({"model": [model], "task": [task], "dn": [dn], "dc": [dc]})
+ANSWERS_SCHEMA = T.StructType([T.StructField("model", T.StringType()), T.StructField("task", T.StringType()),
+                               T.StructField("item_id", T.LongType()), T.StructField("timed_hit", T.LongType())])
 
 
 def start_benchmark_scores(spark: SparkSession, source: str, out: str, checkpoint: str,
                            max_files: int | None = None, once: bool = True):
-    """Live scores: a state per (model, task, item) holds the current answer; the count
-    changes it causes are appended per batch to ``<out>/deltas``."""
+    """Live scores: a running maximum holds the latest answer per model, task and item; those that a
+    batch changed are appended to ``<out>/answers`` (update mode)."""
     logs = file_stream(spark, source, PREDICTIONS_SCHEMA, max_files)
-    rows = logs.select("model", "task", "item_id", F.unix_micros("logged_at").alias("ts"), E.hit().alias("hit"))
-    deltas = rows.groupBy("model", "task", "item_id").applyInPandasWithState(
-        _answer_deltas, DELTA_SCHEMA, ANSWER_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _run(deltas.writeStream.outputMode("append").foreachBatch(_batch_folder_sink(f"{out}/deltas")),
-                checkpoint, once)
+    latest = (logs.select(*E.ANSWER_KEY, E.timed_hit().alias("timed_hit"))
+              .groupBy(*E.ANSWER_KEY).agg(F.max("timed_hit").alias("timed_hit")))
+    writer = latest.writeStream.outputMode("update").foreachBatch(_batch_folder_sink(f"{out}/answers"))
+    return _run(writer, checkpoint, once)
 
 
 def benchmark_scores_result(spark: SparkSession, out: str) -> DataFrame:
-    if not _exists(spark, f"{out}/deltas"):
-        deltas = spark.createDataFrame([], DELTA_SCHEMA)
+    """Scores of the answers seen so far."""
+    if _exists(spark, f"{out}/answers"):
+        answers = spark.read.schema(ANSWERS_SCHEMA).parquet(f"{out}/answers")
     else:
-        deltas = spark.read.parquet(f"{out}/deltas")
-    counted = deltas.groupBy("model", "task").agg(F.sum("dn").cast("bigint").alias("n"),
-                                                 F.sum("dc").cast("bigint").alias("correct"))
-    from kinora.functions.stats import task_scale
-    return E.finish_scores(counted.where(F.col("n") > 0), ["model", "task"], task_scale("task"))
+        answers = spark.createDataFrame([], ANSWERS_SCHEMA)
+    return E.score_groups(E.latest_hits(answers), ["model", "task"])
 
 
 # ---------------------------------------------------------------- result files
@@ -216,132 +183,57 @@ def utc_day(epoch_seconds) -> F.Column:
     return F.date_from_unix_date(F.floor(F.col(epoch_seconds) / F.lit(86400)).cast("int"))
 
 
+def _add_days(days: DataFrame) -> DataFrame:
+    return days.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_rated", "sum_rating")])
+
+
+def _daily_counts(spark: SparkSession, out: str) -> BucketedTable:
+    return BucketedTable(spark, f"{out}/daily", DAILY_SCHEMA, ["day"], _add_days, buckets=1)
+
+
 def start_daily_rating_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                               max_files: int | None = None, once: bool = True):
-    """Ratings per UTC day; per-day sums are added up batch by batch in versioned state."""
-    root = f"{out}/daily"
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        if state.is_committed(spark, root, batch_id):
-            return
-        prev = state.read_table(spark, root, state.latest_version(spark, root, before=batch_id), "days",
-                                DAILY_SCHEMA)
-        new = (batch.where(F.col("timestamp").isNotNull()).groupBy(utc_day("timestamp").alias("day"))
-               .agg(F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"),
-                    F.sum("rating").alias("sum_rating")))
-        both = prev.unionByName(new).groupBy("day").agg(
-            F.sum("n_rows").alias("n_rows"), F.sum("n_rated").alias("n_rated"), F.sum("sum_rating").alias("sum_rating"))
-        state.commit(spark, root, batch_id, {"days": both})
-
-    events = file_stream(spark, source, RATINGS_SCHEMA, max_files)
-    return _run(events.writeStream.foreachBatch(add), checkpoint, once)
+    """Ratings per UTC day; each batch adds its own counts to the stored days."""
+    events = file_stream(spark, source, RATINGS_SCHEMA, max_files).where(F.col("timestamp").isNotNull())
+    days = events.select(utc_day("timestamp").alias("day"), F.lit(1).cast("bigint").alias("n_rows"),
+                         F.col("rating").isNotNull().cast("bigint").alias("n_rated"),
+                         F.col("rating").alias("sum_rating"))
+    return _run(days.writeStream.foreachBatch(_daily_counts(spark, out).merge), checkpoint, once)
 
 
 def daily_rating_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    root = f"{out}/daily"
-    days = state.read_table(spark, root, state.latest_version(spark, root), "days", DAILY_SCHEMA)
-    return days.select("day", "n_rows", "n_rated",
-                       F.when(F.col("n_rated") > 0, F.col("sum_rating") / F.col("n_rated")).alias("mean_rating"))
+    return _daily_counts(spark, out).read().select(
+        "day", "n_rows", "n_rated", F.when(F.col("n_rated") > 0, F.col("sum_rating") / F.col("n_rated")).alias("mean_rating"))
 
 
 # ---------------------------------------------------------------- ratings report
 
-REPORT_STATE = {
-    "counters": T.StructType([T.StructField("ratingsCount", T.LongType()), T.StructField("tagsCount", T.LongType()),
-                              T.StructField("goodRating", T.LongType())]),
-    "users": T.StructType([T.StructField("userId", T.LongType()), T.StructField("n_rated", T.LongType()),
-                           T.StructField("sum_rating", T.DoubleType())]),
-    "movies": T.StructType([T.StructField("movieId", T.LongType())]),
-    "rpairs": T.StructType([T.StructField("userId", T.LongType()), T.StructField("movieId", T.LongType()),
-                            T.StructField("k", T.LongType()), T.StructField("s", T.DecimalType(30, 0))]),
-    "tpairs": T.StructType([T.StructField("userId", T.LongType()), T.StructField("movieId", T.LongType()),
-                            T.StructField("k", T.LongType()), T.StructField("s", T.DecimalType(30, 0))]),
-}
-REPORT_COLUMNS = ["ratingsCount", "tagsCount", "filmsUnique", "usersUnique", "goodRating",
-                  "timeDifference", "avgRating"]
-
-
-def _pair_sums(df: DataFrame) -> DataFrame:
-    return (df.where(F.col("timestamp").isNotNull()).groupBy("userId", "movieId")
-            .agg(F.count(F.lit(1)).alias("k"), F.sum(F.col("timestamp").cast("decimal(20,0)")).cast("decimal(30,0)").alias("s")))
-
-
-def _merge_sums(prev: DataFrame, new: DataFrame, keys, sums) -> DataFrame:
-    return prev.unionByName(new).groupBy(*keys).agg(*[F.sum(c).cast(prev.schema[c].dataType).alias(c) for c in sums])
-
-
-def report_from_state(t: dict[str, DataFrame]) -> DataFrame:
-    """The seven report figures from the running aggregates."""
-    c = t["counters"].agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(x)
-                            for x in ["ratingsCount", "tagsCount", "goodRating"]])
-    films = t["movies"].agg(F.count(F.lit(1)).alias("filmsUnique"))
-    users = t["users"].agg(
-        F.count(F.lit(1)).alias("usersUnique"),
-        F.avg(F.when(F.col("n_rated") > 0, F.col("sum_rating") / F.col("n_rated"))).alias("avgRating"))
-    rp = t["rpairs"].withColumnRenamed("k", "rk").withColumnRenamed("s", "rs")
-    j = rp.join(t["tpairs"], ["userId", "movieId"])
-    d = "decimal(20,0)"
-    total = F.sum(F.col("rk").cast(d) * F.col("s") - F.col("k").cast(d) * F.col("rs"))
-    pairs = F.sum(F.col("rk").cast(d) * F.col("k").cast(d))
-    lag = j.agg((total.cast("double") / pairs.cast("double")).alias("timeDifference"))
-    return R.one_row(c, films, users, lag).select(*REPORT_COLUMNS)
+def _pair_sums(spark: SparkSession, out: str) -> BucketedTable:
+    return BucketedTable(spark, f"{out}/pairs", R.PAIR_SUMS_SCHEMA, R.PAIR_KEYS, R.add_pair_sums)
 
 
 def start_ratings_report(spark: SparkSession, ratings_source: str, tags_source: str, out: str,
                          checkpoint: str, max_files: int | None = None, once: bool = True):
     """The ratings report over both streams, rewritten after every batch.
 
-    Running aggregates (row counters, per-user rating sums, rated movies, and per-pair
-    time sums of each side) are kept as versioned state; the mean lag over all k*m pairs
-    follows from the per-pair sums without building the pairs.
+    Counts and sums per user and movie are stored; all figures follow from them. A batch that is
+    replayed after a stop leaves the sums alone and writes the figures and report lines again.
     """
-    root = f"{out}/state"
-    r = file_stream(spark, ratings_source, RATINGS_SCHEMA, max_files) \
-        .select(F.lit("r").alias("kind"), "userId", "movieId", "rating", "timestamp")
-    t = file_stream(spark, tags_source, TAGS_SCHEMA, max_files) \
-        .select(F.lit("t").alias("kind"), "userId", "movieId", F.lit(None).cast("double").alias("rating"), "timestamp")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if state.is_committed(spark, root, batch_id):
-            return
-        v = state.latest_version(spark, root, before=batch_id)
-        prev = {n: state.read_table(spark, root, v, n, s) for n, s in REPORT_STATE.items()}
-        rb = batch.where(F.col("kind") == "r")
-        tb = batch.where(F.col("kind") == "t")
-        counters = batch.agg(F.count_if(F.col("kind") == "r").cast("bigint").alias("ratingsCount"),
-                             F.count_if(F.col("kind") == "t").cast("bigint").alias("tagsCount"),
-                             F.count_if((F.col("kind") == "r") & (F.col("rating") >= R.GOOD_RATING))
-                             .cast("bigint").alias("goodRating"))
-        new = {
-            "counters": prev["counters"].unionByName(counters).agg(
-                *[F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(x) for x in ["ratingsCount", "tagsCount", "goodRating"]]),
-            "users": _merge_sums(prev["users"], rb.groupBy("userId").agg(
-                F.count("rating").alias("n_rated"), F.sum("rating").alias("sum_rating")),
-                ["userId"], ["n_rated", "sum_rating"]),
-            "movies": prev["movies"].unionByName(rb.select("movieId")).distinct(),
-            "rpairs": _merge_sums(prev["rpairs"], _pair_sums(rb), ["userId", "movieId"], ["k", "s"]),
-            "tpairs": _merge_sums(prev["tpairs"], _pair_sums(tb), ["userId", "movieId"], ["k", "s"]),
-        }
-        for name in ["counters", "users", "movies", "rpairs", "tpairs"]:
-            new[name].write.mode("overwrite").parquet(f"{root}/v={batch_id}/{name}")
-        stored = {n: spark.read.schema(s).parquet(f"{root}/v={batch_id}/{n}") for n, s in REPORT_STATE.items()}
-        figures = report_from_state(stored)
-        state.commit(spark, root, batch_id, {"figures": figures})
-        row = spark.read.parquet(f"{root}/v={batch_id}/figures").first().asDict()
-        from kinora.plans.ratings_jobs import REPORT_LAYOUT
-        write_lines(spark, report_lines(row, REPORT_LAYOUT), f"{out}/report")
-
-    return _run(r.unionByName(t).writeStream.foreachBatch(apply), checkpoint, once)
+    sums = _pair_sums(spark, out)
+    events = R.pair_events_as_sums(file_stream(spark, ratings_source, RATINGS_SCHEMA, max_files),
+                                   file_stream(spark, tags_source, TAGS_SCHEMA, max_files))
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        sums.merge(batch, batch_id)
+        figures = store(R.figures_of_pair_sums(sums.read()), f"{out}/figures")
+        write_lines(spark, report_lines(figures.first().asDict(), REPORT_LAYOUT), f"{out}/report")
+
+    return _run(events.writeStream.foreachBatch(refresh), checkpoint, once)
 
 
 def ratings_report_result(spark: SparkSession, out: str) -> DataFrame:
-    root = f"{out}/state"
-    v = state.latest_version(spark, root)
-    if v is None:
-        return spark.createDataFrame([], "ratingsCount bigint, tagsCount bigint, filmsUnique bigint, "
-                                         "usersUnique bigint, goodRating bigint, timeDifference double, "
-                                         "avgRating double")
-    return spark.read.parquet(f"{root}/v={v}/figures")
+    """The figures over all rows merged so far."""
+    return R.figures_of_pair_sums(_pair_sums(spark, out).read())
 
 
 # ---------------------------------------------------------------- tag scoring
@@ -372,7 +264,8 @@ def start_tag_scoring(spark: SparkSession, tags_source: str, ratings_path: str,
     def score(batch: DataFrame, batch_id: int) -> None:
         ratings = spark.read.parquet(ratings_path).select(*R.PAIR_KEYS, "rating")
         joined = batch.join(ratings, R.PAIR_KEYS, "inner").select(*R.PAIR_KEYS, "tag", "rating")
-        sink(M.predict_rating(joined, "tag", model).select(*SCORED_SCHEMA.fieldNames()), batch_id)
+        scored = M.predict_rating(joined, "tag", model, texts=batch.select("tag"))
+        sink(scored.select(*SCORED_SCHEMA.fieldNames()), batch_id)
 
     tags = file_stream(spark, tags_source, TAGS_SCHEMA, max_files)
     return _run(tags.writeStream.foreachBatch(score), checkpoint, once)

@@ -3,10 +3,10 @@ import os
 import pytest
 
 from table_checks import assert_same_rows, sf_dir
-from kinora.operators.ratings import latest_per_pair
+from kinora.operators.ratings import PAIR_KEYS, latest_per_pair
 from kinora.plans import ingest_jobs as IJ
 from kinora.plans.reference_sql import reference_sql
-from kinora.sources import versioned
+from kinora.sources.bucketed import BucketedTable
 from kinora.sources.csv_io import ingest_if_absent, read_csv_table, write_csv_table
 from kinora.sources.tables import RATINGS_SCHEMA, TAGS_SCHEMA
 
@@ -44,18 +44,35 @@ def test_ingest_once_and_refuse_partial(spark, tmp_dir):
 def test_merge_is_idempotent_and_ignores_partial_versions(spark, tmp_dir):
     table = f"{tmp_dir}/current"
     first = spark.createDataFrame([(1, 1, 3.0, 10), (1, 2, 4.0, 10)], RATINGS_SCHEMA)
-    versioned.commit_version(latest_per_pair(first), table)
+    IJ.merge_ratings_upsert(spark, table, first)
     batch = spark.createDataFrame([(1, 1, 2.0, 20), (1, 2, 5.0, 5), (2, 1, 1.0, 1), (2, 1, None, 9)],
                                   RATINGS_SCHEMA)
     once = sorted(tuple(r) for r in IJ.merge_ratings_upsert(spark, table, batch).collect())
     assert once == [(1, 1, 2.0, 20), (1, 2, 4.0, 10), (2, 1, 1.0, 1)]
     # A merge that stopped half way leaves a version folder without its marker.
     os.makedirs(f"{table}/v=9")
-    assert sorted(tuple(r) for r in versioned.read_current(spark, table, RATINGS_SCHEMA).collect()) == once
+    stored = BucketedTable(spark, table, RATINGS_SCHEMA, PAIR_KEYS, latest_per_pair)
+    assert sorted(tuple(r) for r in stored.read().collect()) == once
     twice = sorted(tuple(r) for r in IJ.merge_ratings_upsert(spark, table, batch).collect())
     assert twice == once
 
 
+def test_merge_rewrites_only_the_buckets_it_touches(spark, tmp_dir):
+    table = BucketedTable(spark, f"{tmp_dir}/current", RATINGS_SCHEMA, PAIR_KEYS, latest_per_pair, buckets=8)
+    table.merge(spark.createDataFrame([(u, m, 3.0, 10) for u in range(20) for m in range(5)], RATINGS_SCHEMA))
+    table.merge(spark.createDataFrame([(3, 3, 5.0, 20)], RATINGS_SCHEMA))
+    table.merge(spark.createDataFrame([(3, 3, 4.0, 30)], RATINGS_SCHEMA))
+
+    def buckets(version):
+        return [f for f in os.listdir(f"{tmp_dir}/current/v={version}") if f.startswith("bucket=")]
+
+    assert len(buckets(2)) == 1
+    # The first merge's copy of that bucket has gone; the copy before the last merge is kept for readers.
+    assert (len(buckets(0)), buckets(1)) == (7, buckets(2))
+    rows = {(r.userId, r.movieId): r.rating for r in table.read().collect()}
+    assert len(rows) == 100 and rows[3, 3] == 4.0 and rows[3, 4] == 3.0
+
+
 def test_benchmark_items_json(spark, tmp_dir):
     root = sf_dir("0.01")
     for name in ["qa_items", "choice_items"]:

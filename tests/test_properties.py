@@ -29,7 +29,7 @@ TS = "userId bigint, movieId bigint, tag string, timestamp bigint"
 def test_lag_from_pair_sums_equals_mean_over_pairs(spark, r, t):
     ratings = spark.createDataFrame(r, RS)
     tags = spark.createDataFrame(t, TS)
-    lag = R.mean_time_lag(ratings, tags).first()[0]
+    lag = R.ratings_figures(ratings, tags).first().timeDifference
     pairs = [(tt - rr) for (ru, rm, _, rr) in r for (tu, tm, _, tt) in t
              if ru == tu and rm == tm and rr is not None and tt is not None]
     if not pairs:

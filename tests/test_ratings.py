@@ -34,7 +34,7 @@ def test_pairs_count_every_combination(small, spark):
     r2 = r.union(spark.createDataFrame([(1, 10, 2.0, 1200)], r.schema))
     pairs = R.pair_events(r2, t)
     assert pairs.count() == 6
-    lag = R.mean_time_lag(r2, t).first()[0]
+    lag = R.ratings_figures(r2, t).first().timeDifference
     mean = pairs.agg(F.avg("timeDiff")).first()[0]
     assert lag == pytest.approx(mean)
 
@@ -42,7 +42,7 @@ def test_pairs_count_every_combination(small, spark):
 def test_time_lag_null_without_pairs(spark):
     r = spark.createDataFrame([(1, 1, 3.0, 5)], "userId bigint, movieId bigint, rating double, timestamp bigint")
     t = spark.createDataFrame([(2, 2, "x", 9)], "userId bigint, movieId bigint, tag string, timestamp bigint")
-    assert R.mean_time_lag(r, t).first()[0] is None
+    assert R.ratings_figures(r, t).first().timeDifference is None
 
 
 def test_latest_per_pair_ties_to_greater_rating(spark):
@@ -99,3 +99,15 @@ def test_odd_tables(spark, tmp_dir):
 def test_movie_monthly_ratings_matches_sql(spark):
     root = sf_dir("0.01")
     assert_same_rows(J.movie_monthly_ratings(spark, root), reference_sql("movie_monthly_ratings"), root, ["ratings"])
+
+
+def test_report_reads_each_table_once(spark):
+    root = sf_dir("0.001")
+    figures = R.ratings_figures(spark.read.parquet(f"{root}/ratings.parquet"), spark.read.parquet(f"{root}/tags.parquet"))
+    assert figures._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+
+
+def test_report_of_empty_tables(spark):
+    r = spark.createDataFrame([], "userId bigint, movieId bigint, rating double, timestamp bigint")
+    t = spark.createDataFrame([], "userId bigint, movieId bigint, tag string, timestamp bigint")
+    assert tuple(R.ratings_figures(r, t).first()) == (0, 0, 0, 0, 0, None, None)

@@ -1,9 +1,9 @@
+import datetime
 import os
 
-from pyspark.sql import functions as F
-
-from kinora.sources.tables import RATINGS_SCHEMA, TEXT_LINES_SCHEMA
-from kinora.streaming import jobs, state
+from kinora.operators import ratings as R
+from kinora.sources.tables import RATINGS_SCHEMA, TAGS_SCHEMA, TEXT_LINES_SCHEMA
+from kinora.streaming import jobs
 
 
 def _land(spark, rows, schema, folder, name):
@@ -36,15 +36,30 @@ def test_upsert_stream_keeps_latest(spark, tmp_dir):
     assert got == [(1, 1, 3.0, 10), (1, 2, 4.0, 6)]
 
 
-def test_committed_batch_is_not_applied_twice(spark, tmp_dir):
-    root = f"{tmp_dir}/state"
-    df = spark.range(3).withColumn("v", F.lit(1))
-    state.commit(spark, root, 0, {"t": df})
-    assert state.is_committed(spark, root, 0)
-    assert state.latest_version(spark, root) == 0
-    os.makedirs(f"{root}/v=1/t")
-    assert state.latest_version(spark, root) == 0
-    assert state.latest_version(spark, root, before=0) is None
+def test_merged_batch_is_not_added_twice(spark, tmp_dir):
+    sums = jobs._daily_counts(spark, tmp_dir)
+    day = spark.createDataFrame([(datetime.date(2024, 1, 1), 2, 1, 3.0)], jobs.DAILY_SCHEMA)
+    sums.merge(day, 0)
+    sums.merge(day, 0)
+    assert [r.n_rows for r in sums.read().collect()] == [2]
+    sums.merge(day, 1)
+    assert [r.n_rows for r in sums.read().collect()] == [4]
+
+
+def test_report_lines_follow_a_batch_replayed_after_a_stop(spark, tmp_dir):
+    r, t, out, ckpt = (f"{tmp_dir}/{n}" for n in ("r", "t", "out", "ckpt"))
+    _land(spark, [(1, 1, 4.0, 10)], RATINGS_SCHEMA, r, "f1")
+    _land(spark, [(1, 1, "x", 30)], TAGS_SCHEMA, t, "t1")
+    jobs.start_ratings_report(spark, r, t, out, ckpt)
+    _land(spark, [(2, 1, 2.0, 10)], RATINGS_SCHEMA, r, "f2")
+    # The second batch was merged, but its run stopped before the lines were written.
+    late = R.pair_events_as_sums(spark.createDataFrame([(2, 1, 2.0, 10)], RATINGS_SCHEMA),
+                                 spark.createDataFrame([], TAGS_SCHEMA))
+    jobs._pair_sums(spark, out).merge(late, 1)
+    jobs.start_ratings_report(spark, r, t, out, ckpt)
+    lines = [x.value for x in spark.read.text(f"{out}/report").collect()]
+    assert "ratingsCount:2 tagsCount:1" in lines and "filmsUnique:1 usersUnique:2" in lines
+    assert tuple(jobs.ratings_report_result(spark, out).first()) == (2, 1, 1, 2, 1, 20.0, 3.0)
 
 
 def test_live_scores_keep_latest_answer_whatever_the_arrival_order(spark, tmp_dir):

@@ -227,3 +227,34 @@ def test_feature_importance_is_top_weights(spark, tmp_dir):
     top = TM.tag_model_feature_importance(spark, root, model_dir=f"{tmp_dir}/model", n=10).collect()
     weights = sorted((abs(r.weight) for r in spark.read.parquet(f"{tmp_dir}/model/weights").collect()), reverse=True)
     assert [round(r.abs_weight, 12) for r in top] == [round(w, 12) for w in weights[:10]]
+
+
+def _hand_made_model(spark, path):
+    """One known term, whose unit vector adds 1.5 to the intercept of 3."""
+    M.TextModel(spark.createDataFrame([("dark", 0, 1.0)], "term string, idx int, idf double"),
+                spark.createDataFrame([(0, 1.5)], "idx int, weight double"),
+                spark.createDataFrame([(3.0, "{}")], "intercept double, params string")).save(path)
+
+
+def test_scores_of_a_hand_made_model(spark, tmp_dir):
+    """The report's error and the scores of a stream, worked out by hand."""
+    from kinora.plans import tag_model_jobs as TM
+    from kinora.streaming import jobs
+
+    _hand_made_model(spark, f"{tmp_dir}/model")
+    ratings = [(1, 1, 4.0, 10), (1, 2, 1.0, 10), (2, 1, None, 10), (3, 3, 5.0, 10)]
+    tags = [(1, 1, "Dark", 20), (1, 2, "slow", 20), (1, 2, None, 20), (2, 1, "dark", 20), (9, 9, "dark", 20)]
+    spark.createDataFrame(ratings, "userId bigint, movieId bigint, rating double, timestamp bigint") \
+        .write.parquet(f"{tmp_dir}/ratings.parquet")
+    spark.createDataFrame(tags, "userId bigint, movieId bigint, tag string, timestamp bigint") \
+        .write.parquet(f"{tmp_dir}/tags.parquet")
+    report = TM.ratings_report_with_model(spark, tmp_dir, f"{tmp_dir}/report", f"{tmp_dir}/model").first()
+    # Errors: 4.5 - 4 and 3 - 1; rows without a tag text or a rating are left out.
+    assert report.rmse == pytest.approx((0.5 ** 2 + 2.0 ** 2) ** 0.5)
+
+    jobs.start_tag_scoring(spark, f"{tmp_dir}/tags.parquet", f"{tmp_dir}/ratings.parquet", f"{tmp_dir}/model",
+                           f"{tmp_dir}/out", f"{tmp_dir}/checkpoint")
+    scored = {(r.userId, r.movieId, r.tag): (r.rating, r.predictedRating)
+              for r in jobs.tag_scoring_result(spark, f"{tmp_dir}/out").collect()}
+    assert scored == {(1, 1, "Dark"): (4.0, 4.5), (1, 2, "slow"): (1.0, 3.0), (1, 2, None): (1.0, None),
+                      (2, 1, "dark"): (None, 4.5)}
