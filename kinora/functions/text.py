@@ -41,3 +41,8 @@ def ngrams(tokens) -> Column:
     bigrams = F.zip_with(F.slice(t, 1, n_bigrams), F.slice(t, 2, n_bigrams),
                          lambda a, b: F.concat_ws(" ", a, b))
     return F.concat(t, bigrams)
+
+
+def folded_words(col) -> Column:
+    """Lower-cased words of letters, combining marks and numbers, joined by one space."""
+    return F.trim(F.regexp_replace(F.lower(_col(col)), r"[^\p{L}\p{M}\p{N}]+", " "))

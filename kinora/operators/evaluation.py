@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kinora.functions.hashing import md5_prefix_uint32
 from kinora.functions.stats import binary_stderr, task_scale
+from kinora.functions.text import folded_words
 
 ANSWER_KEY = ["model", "task", "item_id"]
 OPEN_TASK = "scene_qa_ru"
@@ -92,6 +93,61 @@ def run_scores(predictions: DataFrame) -> DataFrame:
     return score_groups(within, ["run_id", "model", "task"])
 
 
+def miss_causes(predictions: DataFrame) -> DataFrame:
+    """Per (model, task): current answers, and how many of them are of each kind.
+
+    * right: equals the gold answer exactly;
+    * empty: null, or without a letter or number;
+    * format: the gold answer but for case, punctuation and blanks;
+    * wordy: holds the words of the gold answer side by side, among others;
+    * wrong: anything else.
+    """
+    said, gold = folded_words("prediction"), folded_words("answer")
+    spaced = F.concat(F.lit(" "), said, F.lit(" ")), F.concat(F.lit(" "), gold, F.lit(" "))
+    cause = (F.when(F.col("prediction") == F.col("answer"), F.lit("right"))
+             .when(F.col("prediction").isNull() | (said == ""), F.lit("empty"))
+             .when(said == gold, F.lit("format"))
+             .when((gold != "") & F.contains(*spaced), F.lit("wordy"))
+             .otherwise(F.lit("wrong")))
+    current = (predictions.select(*ANSWER_KEY, "logged_at", cause.alias("cause"))
+               .groupBy(*ANSWER_KEY).agg(F.max_by("cause", "logged_at").alias("cause")))
+    kinds = ["right", "empty", "format", "wordy", "wrong"]
+    return current.groupBy("model", "task").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("cause") == k).alias(k) for k in kinds])
+
+
+def gold_answer_votes(predictions: DataFrame, items: DataFrame) -> DataFrame:
+    """Per item: models that gave the gold answer against those that agree on another one.
+
+    ``items`` has (task, item_id, gold, question). The rival is the commonest other answer, ties to the
+    least text; null and empty answers are no rivals.
+    """
+    current = predictions.groupBy(*ANSWER_KEY).agg(F.max_by("prediction", "logged_at").alias("prediction"))
+    votes = current.groupBy("task", "item_id", "prediction").agg(F.count(F.lit(1)).alias("votes"))
+    is_gold = F.col("prediction").eqNullSafe(F.col("gold"))
+    other = ~is_gold & (F.col("prediction") != "")
+    rival = F.min(F.when(other, F.struct((-F.col("votes")).alias("less"), F.col("prediction").alias("text"))))
+    per_item = votes.join(items, ["task", "item_id"]).groupBy("task", "item_id").agg(
+        F.any_value("gold").alias("gold"), F.any_value("question").alias("question"),
+        F.sum("votes").alias("n_models"), F.coalesce(F.sum(F.when(is_gold, F.col("votes"))), F.lit(0)).alias("n_gold"),
+        rival.alias("r"))
+    n_rival = F.coalesce(-F.col("r.less"), F.lit(0)).cast("bigint")
+    return per_item.select("task", "item_id", "gold", "n_models", "n_gold", F.col("r.text").alias("rival"),
+                           n_rival.alias("n_rival"), (n_rival > F.col("n_gold")).alias("suspect"), "question")
+
+
+def compare_with_published(scores: DataFrame, published: DataFrame) -> DataFrame:
+    """Each run's score beside the one that its result file reports; rows of one side only stay.
+
+    ``published`` has (run_id, model, task, source_file, published).
+    """
+    gap = F.col("score") - F.col("published")
+    return (scores.select("run_id", "model", "task", "n", "score")
+            .join(published, ["run_id", "model", "task"], "full_outer")
+            .select("run_id", "model", "task", "source_file", "n", "score", "published",
+                    F.when(F.abs(gap) < 1e-9, F.lit(0.0)).otherwise(gap).alias("difference")))
+
+
 def rank_models(scores: DataFrame) -> DataFrame:
     """rank = 1 + models of the task with a strictly higher score; null scores rank last.
 

@@ -20,6 +20,22 @@ def word_count(df: DataFrame, col: str = "value") -> DataFrame:
     return tokens(df, col).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """(word, file_name, count, n_lines, first_line_no): where each word occurs.
+
+    The words of a line are sorted, so that a word's first copy can stand for the line; counts then
+    combine map-side, however common the word.
+    """
+    in_order = F.array_sort(whitespace_tokens("value"))
+    before = F.concat(F.array(F.lit(None).cast("string")), in_order)
+    words = (lines.select("file_name", "line_no", F.explode(F.arrays_zip(in_order.alias("word"), before.alias("before"))).alias("w"))
+             .where(F.col("w.word").isNotNull()))
+    new_line = ~F.col("w.word").eqNullSafe(F.col("w.before"))
+    return (words.groupBy(F.col("w.word").alias("word"), "file_name")
+            .agg(F.count(F.lit(1)).alias("count"), F.count_if(new_line).alias("n_lines"),
+                 F.min("line_no").alias("first_line_no")))
+
+
 def term_count(counts: DataFrame, term: str) -> DataFrame:
     """One row (term, count) for an exact word match; 0 when the word is absent."""
     return (counts.where(F.col("word") == F.lit(term))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinora.operators import sketches, words
-from kinora.plans.common import out_folder
+from kinora.plans.common import out_folder, store
 from kinora.sources.tables import load_table
 from kinora.sources.text_io import read_text_lines, read_word_counts, write_lines, write_word_counts
 
@@ -53,6 +53,17 @@ def corpus_term_report(spark: SparkSession, root: str, term: str = DEFAULT_TERM,
     return result
 
 
+def corpus_search_index(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per word and file: occurrences, lines that hold it and the first of them.
+
+    Stored under ``<out>/index``, replacing an earlier one, so that a word can be looked up without
+    reading the text; sorted by word, so that a lookup reads few row groups.
+    """
+    out = out_folder(spark, out_dir, "corpus_search_index")
+    return store(words.word_index(_lines(spark, root)).repartitionByRange("word", "file_name")
+                 .sortWithinPartitions("word", "file_name"), f"{out}/index")
+
+
 def word_count_text_files(spark: SparkSession, folder: str, term: str = DEFAULT_TERM,
                           out_dir: str | None = None) -> DataFrame:
     """Count the words of every plain-text file under ``folder`` and report one word's count.

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from kinora.operators import evaluation as E
 from kinora.operators import harness as H
+from kinora.operators.results import published_scores
 from kinora.plans.common import out_folder, store
+from kinora.sources.result_files import parse_result_documents
 from kinora.sources.tables import load_table
 
 SUBSET_SIZE = 300
@@ -28,6 +30,33 @@ def benchmark_scores(spark: SparkSession, root: str) -> DataFrame:
     return E.benchmark_scores(_predictions(spark, root))
 
 
+def miss_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Per (model, task): answers that are right, empty, a slip of format, too wordy or wrong."""
+    return E.miss_causes(_predictions(spark, root))
+
+
+def suspect_gold_answers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Items with their gold answer, the commonest other answer and how many models gave each.
+
+    Items where the other answer has more models are suspect; they are also written with their
+    question to ``<out>/review``.
+    """
+    out = out_folder(spark, out_dir, "suspect_gold_answers")
+    items = [load_table(spark, root, name).select(F.lit(task).alias("task"), "item_id", F.col("answer").alias("gold"), "question")
+             for name, task in (("qa_items", E.OPEN_TASK), ("choice_items", E.CHOICE_TASK))]
+    votes = store(E.gold_answer_votes(_predictions(spark, root), items[0].unionByName(items[1])), f"{out}/votes")
+    votes.where("suspect").write.mode("overwrite").parquet(f"{out}/review")
+    return votes.drop("question")
+
+
+def run_scores_vs_published(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's score from the answer logs beside the score in its own result file."""
+    reports = load_table(spark, root, "run_reports").where(F.col("path").endswith("_results.json"))
+    docs = parse_result_documents(reports.select(F.col("path").alias("source_file"), "content"))
+    published = published_scores(docs, {E.CHOICE_TASK: "gpt_eval_score,none"}, "exact_match,none")
+    return E.compare_with_published(E.run_scores(_predictions(spark, root)), published)
+
+
 def dedupe_prediction_logs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The current per-sample log, one answer per (model, task, item), stored under ``<out>/current``."""
     out = out_folder(spark, out_dir, "current_prediction_log")

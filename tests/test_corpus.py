@@ -29,6 +29,7 @@ def test_term_count_absent_is_zero(spark):
 @pytest.mark.parametrize("name,tables", [
     ("document_word_counts", ["documents"]),
     ("term_counts_lookup", ["text_lines"]),
+    ("corpus_search_index", ["text_lines"]),
 ])
 def test_matches_reference_sql(spark, name, tables):
     root = sf_dir("0.01")

@@ -1,3 +1,4 @@
+import datetime
 import math
 
 import pytest
@@ -7,14 +8,16 @@ from table_checks import assert_same_rows, sf_dir
 from kinora.operators import evaluation as E
 from kinora.plans import evaluation_jobs as V
 from kinora.plans.reference_sql import reference_sql
+from kinora.sources.tables import PREDICTIONS_SCHEMA
 
-TABLES = ["predictions", "qa_items", "choice_items"]
+TABLES = ["predictions", "qa_items", "choice_items", "run_reports"]
 
 
 @pytest.mark.parametrize("name", [
     "benchmark_scores", "run_scores", "compare_models", "eval_subset", "hashed_eval_subset",
     "subset_scores", "exact_match_by_question_type", "choice_accuracy_by_category",
     "model_pair_contingency", "validate_choice_items", "validate_prediction_logs",
+    "miss_causes", "suspect_gold_answers", "run_scores_vs_published",
 ])
 def test_matches_reference_sql(spark, name):
     root = sf_dir("0.01")
@@ -125,3 +128,15 @@ def test_log_check_reasons(spark):
     got = sorted((r.task, r.item_id, r.reason or "") for r in E.prediction_log_check(preds, qa, ch).collect())
     assert got == [("other", 1, "unknown_task"), ("picture_choice_ru", 1, ""), ("picture_choice_ru", 1, "gold_mismatch"),
                    ("scene_qa_ru", 1, ""), ("scene_qa_ru", 9, "unknown_item")]
+
+
+def test_miss_causes_and_votes_by_hand(spark):
+    """Answers made up for the test: six models answer one item whose gold answer is doubtful."""
+    said = [("a", "да"), ("b", "Да."), ("c", "Ответ: да"), ("d", "дата"), ("e", None), ("f", "дата")]
+    logs = spark.createDataFrame([(m, "scene_qa_ru", 1, p, "да", f"{m}/1", datetime.datetime(2024, 1, 1)) for m, p in said],
+                                 PREDICTIONS_SCHEMA)
+    causes = {r.model: [k for k in ("right", "empty", "format", "wordy", "wrong") if r[k]]
+              for r in E.miss_causes(logs).collect()}
+    assert causes == {"a": ["right"], "b": ["format"], "c": ["wordy"], "d": ["wrong"], "e": ["empty"], "f": ["wrong"]}
+    items = spark.createDataFrame([("scene_qa_ru", 1, "да", "?")], "task string, item_id bigint, gold string, question string")
+    assert tuple(E.gold_answer_votes(logs, items).first()) == ("scene_qa_ru", 1, "да", 6, 1, "дата", 2, True, "?")
