@@ -9,13 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinora.llm import blocks
 from kinora.llm.decontamination import words
-from kinora.llm.spans import Prefix, mix, slices
+from kinora.llm.spans import Prefix, mix, slices, utf8
 from kinora.plans.common import store
 from kinora.session import work_dir
 
 #: Words in a shingle, sketches a document, shingles kept in each sketch.
 SHINGLE, SKETCHES, TAKEN = 5, 20, 2
+#: Bytes of text in a part of a large group, and bytes that each text counts for besides its own.
+PART, LEAST_SIZE = 1 << 21, 1 << 11
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +113,7 @@ def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketches = order_minhash(hashes, np.append(bounds[some], bounds[-1])) if len(some) else np.empty((0, SKETCHES), np.uint64)
         lists = pa.FixedSizeListArray.from_arrays(pa.array(sketches.view(np.int64).ravel()), SKETCHES).cast(pa.list_(pa.int64()))
         rows = table.select(["doc_id"]).take(pa.array(some)).append_column("sketches", lists)
+        rows = rows.append_column("size", pa.array(np.diff(utf8(table["text"])[1])[some] + LEAST_SIZE))
         yield from rows.to_batches()
 
 
@@ -132,6 +136,78 @@ def _verified(similarity: float):
     return verify
 
 
+def common_shingles(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct shingles each two texts have in common, and how many each text has."""
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    order = np.lexsort((text, hashes))
+    hashes, text = hashes[order], text[order]
+    new = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
+    kept = new | np.append(True, text[1:] != text[:-1])[:len(hashes)]
+    column, text = np.cumsum(new)[kept] - 1, text[kept]
+    each = np.bincount(text, minlength=len(bounds) - 1)
+    shared = np.bincount(column)[column] > 1
+    column, text = np.unique(column[shared], return_inverse=True)[1], text[shared]
+    common = np.zeros((len(each), len(each)), np.float32)
+    for start in range(0, column.max(initial=-1) + 1, 4096):
+        first, last = np.searchsorted(column, (start, start + 4096))
+        holds = np.zeros((len(each), column[last - 1] - start + 1), np.float32)
+        holds[text[first:last], column[first:last] - start] = 1
+        common += holds @ holds.T
+    return common, each
+
+
+def missing_links(texts: pa.Table, classes: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
+    """Rows of linked texts that join all classes which any linked pair of these texts joins."""
+    hashes, bounds = words(texts)
+    common, each = common_shingles(*shingles(hashes, bounds))
+    one, other = np.nonzero(np.triu(common >= similarity * (each[:, None] + each - common), 1))
+    classes = classes.copy()
+    while len(one):
+        apart = classes[one] != classes[other]
+        one, other = one[apart], other[apart]
+        tried = np.unique(one, return_index=True)[1]
+        pairs = [tuple(hashes[bounds[i]:bounds[i + 1]] for i in pair) for pair in zip(one[tried], other[tried], strict=True)]
+        for at in tried[alike(pairs, similarity)] if pairs else ():
+            a, b = classes[one[at]], classes[other[at]]
+            if a != b:
+                classes[classes == a] = b
+                yield one[at], other[at]
+        one, other = np.delete(one, tried), np.delete(other, tried)
+
+
+def links_between_classes(company: DataFrame, roots: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join all classes which any linked pair of texts with a common sketch joins.
+
+    Only sketches whose texts lie in several classes are looked at. The texts of a frequent sketch
+    are dealt into parts, and each two parts meet in a cell of their own, so every pair meets.
+    """
+    spark = company.sparkSession
+    bins = blocks.bucket_count(spark)
+    placed = company.join(roots, company["doc_id"] == roots["node"], "left").select(
+        "number", "sketch", "doc_id", "size", F.coalesce("root", "doc_id").alias("class_id"))
+    mixed = placed.groupBy("number", "sketch").agg(F.ceil(F.sum("size") / PART).alias("parts"), F.min("class_id").alias("least"),
+                                                   F.max("class_id").alias("most")).where("least < most").drop("least", "most")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    met = placed.join(mixed, ["number", "sketch"]).withColumn("own", own).withColumn(
+        "other", F.explode(F.expr("filter(sequence(0L, parts - 1), i -> i != own or parts = 1)")))
+    met = met.select("doc_id", "class_id", F.xxhash64("number", "sketch", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+    met = met.join(texts, "doc_id").withColumn("bin", F.pmod("cell", F.lit(bins)))
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("cell")
+        cells, ids, found = table["cell"].to_numpy(), table["doc_id"].to_numpy(), []
+        bounds = np.flatnonzero(np.concatenate(([True], cells[1:] != cells[:-1], [True])))
+        for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+            classes = table["class_id"].slice(start, end - start).to_numpy()
+            if (classes != classes[0]).any():
+                pairs = missing_links(table.select(["text"]).slice(start, end - start), classes, similarity)
+                found += [(ids[start + a], ids[start + b]) for a, b in pairs]
+        found = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": found.max(axis=1), "b": found.min(axis=1)})
+
+    return met.groupBy("bin").applyInArrow(link, "a long, b long").distinct()
+
+
 def connected(edges: DataFrame, folder: str) -> DataFrame:
     """Columns ``node`` and ``root``, the least node of its component, from edges (a, b).
 
@@ -162,9 +238,10 @@ def near_copies(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     of five words (together) are common to both and they align with at most 1 - ``similarity``
     edits a word. Words are lower-case alphanumeric runs. Links carry over: a copy of a copy is in
     the class. Candidates share an Order MinHash sketch; texts of 0.8 similarity share one of the
-    20 with a chance above 0.999999. Each candidate is held against the most typical text among
-    those that share the sketch, the one that has most company in its other sketches, so that
-    a group of any size costs a few comparisons a member.
+    20 with a chance above 0.999999. Each candidate is first held against the most typical text
+    among those that share the sketch, the one that has most company in its other sketches, which
+    joins most groups at a few comparisons a member. Texts that share a sketch and are still in
+    different classes are then held against each other, so no link between candidates is missed.
 
     Null texts stand alone, other texts without words only join equal ones. A null id has a null
     class. Rows that share an id count as one document and return one row each. An empty table
@@ -178,9 +255,9 @@ def near_copies(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     copies = digests.join(firsts, "digest").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
     copies = store(copies, f"{folder}/copies")
 
-    sketched = store(known.mapInArrow(_sketched, "doc_id long, sketches array<bigint>"), f"{folder}/sketches")
+    sketched = store(known.mapInArrow(_sketched, "doc_id long, sketches array<bigint>, size long"), f"{folder}/sketches")
     sketched = sketched.join(copies, sketched["doc_id"] == copies["a"], "left_anti")
-    rows = sketched.select("doc_id", F.posexplode("sketches").alias("number", "sketch"))
+    rows = sketched.select("doc_id", "size", F.posexplode("sketches").alias("number", "sketch"))
     sizes = store(rows.groupBy("number", "sketch").count().where("count > 1"), f"{folder}/sizes")
     company = store(rows.join(sizes, ["number", "sketch"]), f"{folder}/company")
     typical = store(company.groupBy("doc_id").agg(F.sum(F.log2("count")).alias("company")), f"{folder}/typical")
@@ -196,6 +273,8 @@ def near_copies(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     links = paired.mapInArrow(_verified(similarity), "a long, b long")
     links = store(links, f"{folder}/links")
     roots = connected(links.union(copies), folder)
+    more = store(links_between_classes(company, roots, known, similarity), f"{folder}/more-links")
+    roots = connected(roots.toDF("a", "b").union(more), f"{folder}/joined")
     ids = documents.select("doc_id")
     return (ids.join(roots, ids["doc_id"] == roots["node"], "left")
             .select("doc_id", F.coalesce("root", F.col("doc_id").cast("long")).alias("class_id")))

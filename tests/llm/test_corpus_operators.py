@@ -95,7 +95,8 @@ def test_fingerprints(documents, rows):
     assert len({(r[1] or "", got[r[0]].fingerprint) for r in rows}) == len(set(texts))
 
 
-def test_near_copies(documents, rows):
+def linked_classes(rows):
+    """The class of each document when every pair is compared."""
     words = {r[0]: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (r[1] or "").lower()) for r in rows}
     sets = {k: {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for k, w in words.items()}
     root = {k: k for k in sets}
@@ -105,7 +106,26 @@ def test_near_copies(documents, rows):
             if b < a and (text == other is not None or common and common >= 0.8 * len(sets[a] | sets[b])):
                 old, new = max(root[a], root[b]), min(root[a], root[b])
                 root = {k: new if v == old else v for k, v in root.items()}
-    assert dict(map(tuple, near_dedup.near_copies(documents).collect())) == root
+    return root
+
+
+def test_near_copies(documents, rows):
+    assert dict(map(tuple, near_dedup.near_copies(documents).collect())) == linked_classes(rows)
+
+
+@pytest.mark.parametrize("part", [near_dedup.PART, 1 << 16])
+def test_near_copies_among_pages_of_one_template(spark, monkeypatch, part):
+    """Pages that are too far from each other to be linked, but for some pairs."""
+    monkeypatch.setattr(near_dedup, "PART", part)
+    template, pages = [f"t{i}" for i in range(170)], []
+    for i in range(60):
+        own = [f"p{i}x{j}" for j in range(30)]
+        edited = own[:10 if i % 2 else 0]
+        edited += [f"q{i}x{j}" for j in range(30 - len(edited))]
+        pages += [(2 * i, " ".join(template + own)), (2 * i + 1, " ".join(template + edited))]
+    want = linked_classes(pages)
+    assert len(set(want.values())) == 90
+    assert dict(map(tuple, near_dedup.near_copies(spark.createDataFrame(pages, "doc_id long, text string")).collect())) == want
 
 
 def test_sentencepiece_ids_and_round_trip(documents, rows):
