@@ -75,8 +75,8 @@ class Filter:
             for at in self.places(keys[levels >= level], level):
                 np.bitwise_or.at(self.segments[segment], at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The count that each key's level stands for, 0 if the key is not in the filter."""
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, 0 if the key is not in the filter."""
         found, open_ = np.zeros(len(keys), np.int64), np.arange(len(keys))
         rows = blocks.bucket_of(keys, len(self.segments))
         for level in range(1, len(LEVELS)):
@@ -87,14 +87,19 @@ class Filter:
             if not len(open_):
                 break
             found[open_] = level
-        return LEVEL_COUNTS[found]
+        return found
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """The count that each key's level stands for, 0 if the key is not in the filter."""
+        return LEVEL_COUNTS[self.levels(keys)]
 
 
 def count_tokens(documents: DataFrame, folder: str, filter_bytes: int) -> DataFrame:
-    """Counts of all tokens, and the filter of all token pairs, a row for each range of keys.
+    """Counts of all tokens, and the filter of frequent token pairs, a row for each range of keys.
 
-    A range's segment of the filter has a fixed size. Where its pairs need more, the rarest are
-    left out, a whole count at a time, so that false hits stay rare at any size of corpus.
+    A range's segment of the filter has a fixed size. Where its pairs need more, those below the
+    level ``least`` are listed in ``pairs`` with their counts instead, so that false hits stay rare
+    and no pair is lost at any size of corpus.
     """
     buckets = blocks.bucket_count(documents.sparkSession)
     width = max(64, filter_bytes // buckets)
@@ -118,14 +123,17 @@ def count_tokens(documents: DataFrame, folder: str, filter_bytes: int) -> DataFr
         least = int(np.argmax(np.append(size, 0) * BITS <= 8 * width))
         segment = Filter(np.zeros((1, width), np.uint8))
         segment.add(0, keys[levels >= least], levels[levels >= least])
+        rest = levels < least
+        rare, rare_n = keys[rest], n[rest]
         keys, n = out[WORDS]
         whole = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x))
         return pa.table({"bucket": table["bucket"][:1], "keys": whole(keys.view(np.int64)), "n": whole(n),
+                         "pairs": whole(rare.view(np.int64)), "pair_n": whole(rare_n), "least": pa.array([least], pa.int32()),
                          "filter": pa.array([segment.segments.tobytes()], pa.binary())})
 
     rows = documents.select("text").mapInArrow(counted, f"{blocks.ASKED}, n array<int>")
-    return store(rows.groupBy("bucket").applyInArrow(summed, "bucket int, keys array<bigint>, n array<bigint>, filter binary"),
-                 f"{folder}/counts")
+    schema = "bucket int, keys array<bigint>, n array<bigint>, pairs array<bigint>, pair_n array<bigint>, least int, filter binary"
+    return store(rows.groupBy("bucket").applyInArrow(summed, schema), f"{folder}/counts")
 
 
 def score_documents(documents: DataFrame, held_out: Column, filter_bytes: int = 64 << 20) -> DataFrame:
@@ -135,8 +143,9 @@ def score_documents(documents: DataFrame, held_out: Column, filter_bytes: int =
     an end for each text. ``base_score`` adds up log10((c + 0.5) / (N + 0.5 (V + 1))) over the
     tokens: c is a token's count in training, N that of all tokens, V that of distinct ones.
     ``score`` is the log10 probability under a mix of that estimate and the token's share among
-    those that follow the token before it. Pair counts come from a log-frequency Bloom filter of
-    ``filter_bytes`` that every worker holds; token counts are exact and looked up by joins.
+    those that follow the token before it. Counts of frequent pairs come from a log-frequency Bloom
+    filter of ``filter_bytes`` that every worker holds; token counts, which are exact, and counts of
+    the pairs that the filter has no room for are looked up by joins.
 
     A null or empty text has one token, its end. Repeated rows are scored and counted each. With
     no training documents, every token is as likely as any. An empty table gives an empty result.
@@ -147,18 +156,25 @@ def score_documents(documents: DataFrame, held_out: Column, filter_bytes: int =
     total, distinct = counts.select(F.sum(F.expr("aggregate(n, 0L, (a, x) -> a + x)")), F.sum(F.size("keys"))).first()
     total, distinct = total or 0, distinct or 0
     segments = np.zeros((buckets, max(64, filter_bytes // buckets)), np.uint8)
-    for row in counts.select("bucket", "filter").toLocalIterator():
-        segments[row["bucket"]] = np.frombuffer(row["filter"], np.uint8)
-    shared = spark.sparkContext.broadcast(segments)
+    least = np.zeros(buckets, np.int64)
+    for row in counts.select("bucket", "least", "filter").toLocalIterator():
+        segments[row["bucket"]], least[row["bucket"]] = np.frombuffer(row["filter"], np.uint8), row["least"]
+    shared = spark.sparkContext.broadcast((segments, least))
 
     def ask(table: pa.Table) -> pa.Table:
-        return blocks.asked(blocks.block_of(table), np.unique(tokens(table)[0]), buckets)
+        segments, least = shared.value
+        hashes, _ = tokens(table)
+        pairs = token_pairs(hashes)
+        pairs = np.unique(pairs[least[blocks.bucket_of(pairs, buckets)] > 0])
+        pairs = pairs[Filter(segments).levels(pairs) < least[blocks.bucket_of(pairs, buckets)]]
+        return blocks.asked(blocks.block_of(table), np.unique(np.concatenate((hashes, pairs))), buckets)
 
     def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
         keys, wanted = blocks.flat(known), blocks.flat(asked)
         if not len(keys):
             return blocks.answer(asked, np.zeros(len(wanted), bool)).append_column("n", pa.array([], pa.list_(pa.int64())))
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        order = np.argsort(keys, kind="stable")
+        at = order[np.minimum(np.searchsorted(keys, wanted, sorter=order), len(keys) - 1)]
         found = keys[at] == wanted
         out = blocks.answer(asked, found)
         offsets = np.concatenate(([0], np.cumsum(np.diff(out["keys"].combine_chunks().offsets.to_numpy())))).astype(np.int32)
@@ -169,13 +185,21 @@ def score_documents(documents: DataFrame, held_out: Column, filter_bytes: int =
         keys, n = blocks.flat(answers), blocks.flat(answers, "n")
         order = np.argsort(keys)
         keys, n = np.append(keys[order], np.uint64(2**64 - 1)), np.append(n[order], 0)
-        at = np.searchsorted(keys, hashes)
-        c = np.where(keys[at] == hashes, n[at], 0)
+
+        def count(wanted: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(keys, wanted)
+            return np.where(keys[at] == wanted, n[at], 0)
+
+        c = count(hashes)
         alone = (c + 0.5) / (total + 0.5 * (distinct + 1))
         pairs, place = np.unique(token_pairs(hashes), return_inverse=True)
+        segments, least = shared.value
+        levels = Filter(segments).levels(pairs)
+        rare = levels < least[blocks.bucket_of(pairs, buckets)]
+        levels[rare] = np.searchsorted(LEVELS, count(pairs[rare]), "right")
         end = n[np.searchsorted(keys, END)] if END in keys else 0
         before = np.concatenate(([end], c[:-1]))
-        after = np.minimum(Filter(shared.value).counts(pairs)[place], before) / np.maximum(before, 1)
+        after = np.minimum(LEVEL_COUNTS[levels][place], before) / np.maximum(before, 1)
         mixed = np.where(before > 0, PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone, alone)
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         total_of = lambda x: np.bincount(text, weights=x, minlength=len(bounds) - 1)
@@ -184,7 +208,8 @@ def score_documents(documents: DataFrame, held_out: Column, filter_bytes: int =
 
     grouped = blocks.in_blocks(documents).groupBy("block")
     asked = grouped.applyInArrow(ask, blocks.ASKED)
-    answers = asked.groupBy("bucket").cogroup(counts.select("bucket", "keys", "n").groupBy("bucket")).applyInArrow(
+    known = counts.select("bucket", F.concat("keys", "pairs").alias("keys"), F.concat("n", "pair_n").alias("n"))
+    answers = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(
         look_up, f"{blocks.ANSWERED}, n array<bigint>")
     kind = documents.schema["doc_id"].dataType.simpleString()
     scored = grouped.cogroup(answers.groupBy("block")).applyInArrow(

@@ -185,6 +185,11 @@ def test_language_model(documents, rows):
     assert sum(r.score for r in scored if not r.held_out) > sum(r.base_score for r in scored if not r.held_out)
 
 
+def test_scores_keep_pairs_that_the_filter_has_no_room_for(documents):
+    large, small = ({r.doc_id: r.score for r in language_model.score_documents(documents, in_fold(5, 1), size).collect()} for size in (1 << 22, 1))
+    assert large.keys() == small.keys() and all(math.isclose(large[k], small[k], rel_tol=0.01) for k in large)
+
+
 def test_count_filter():
     rng = np.random.default_rng(0)
     keys, counts = language_model.mix(np.arange(1, 4001, dtype=np.uint64)), rng.geometric(0.05, 2000)
