@@ -78,12 +78,11 @@ def word_count_text_files(spark: SparkSession, folder: str, term: str = DEFAULT_
     return counts
 
 
-def word_counts_file_round_trip(spark: SparkSession, root: str, out_dir: str | None = None,
-                                parts: int = 4) -> DataFrame:
+def word_counts_file_round_trip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Store the corpus word counts over several part files and read them back typed."""
     out = out_folder(spark, out_dir, "word_counts_round_trip")
     counts = words.word_count(_lines(spark, root))
-    (counts.repartitionByRange(parts, "word").sortWithinPartitions("word")
+    (counts.repartitionByRange("word").sortWithinPartitions("word")
      .select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value"))
      .write.mode("overwrite").text(f"{out}/word_counts"))
     return read_word_counts(spark, f"{out}/word_counts")

@@ -128,3 +128,14 @@ def test_time_lag_quantiles_rank_bound(spark):
     assert row.n == len(vals)
     for q, v in [(0.25, row.p25), (0.5, row.p50), (0.75, row.p75), (0.99, row.p99)]:
         assert _rank_ok(vals, v, q, 0.001)
+
+
+def test_stored_word_counts_use_the_shuffle_partitions_of_the_session(spark, tmp_dir):
+    lines = spark.createDataFrame([("f", i, f"w{i} v{i}") for i in range(500)], "file_name string, line_no long, value string")
+    lines.write.parquet(f"{tmp_dir}/text_lines.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = C.word_counts_file_round_trip(spark, tmp_dir, out_dir=f"{tmp_dir}/out")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert df.count() == 1000 and len(df.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
