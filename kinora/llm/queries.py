@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinora.llm import (decontamination, fingerprints, language_id, language_model, near_dedup, quality, sentencepiece_codec, sharding,
-                        substring_dedup, suffix_dedup)
+from kinora.llm import (byte_bpe, collocations, decontamination, fingerprints, language_id, language_model, manifest, near_dedup, quality,
+                        sentencepiece_codec, sharding, substring_dedup, suffix_dedup)
 from kinora.llm.folds import in_fold
 from kinora.sources.tables import load_table
 
@@ -71,3 +71,19 @@ def language_id_job(spark: SparkSession, root: str) -> DataFrame:
     documents = load_table(spark, root, "documents")
     told = language_id.identify_languages(documents.select("doc_id", "text"), documents.where(~in_fold(3, 1)))
     return told.select("doc_id", in_fold(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def collocation_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(load_table(spark, root, "documents"))
+
+
+def byte_bpe_job(spark: SparkSession, root: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Number and digest of each document's byte-level BPE ids, and the digest of what they decode to."""
+    tokens = byte_bpe.load_ranks(vocabulary_file or tokenizer_file("byte_bpe_50k.tiktoken"))
+    return byte_bpe.token_digests(load_table(spark, root, "documents"), tokens)
+
+
+def manifest_job(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle proof for each document, and whether it still holds once line breaks are gone from half of them."""
+    return manifest.tamper_report(load_table(spark, root, "documents"))
