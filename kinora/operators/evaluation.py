@@ -246,3 +246,33 @@ def prediction_log_check(predictions: DataFrame, qa_items: DataFrame, choice_ite
               .when(F.col("_known").isNull(), F.lit("unknown_item"))
               .when(~F.col("answer").eqNullSafe(F.col("gold")), F.lit("gold_mismatch")))
     return j.select("model", "task", "item_id", "logged_at", reason.alias("reason"))
+
+
+def model_score_differences(predictions: DataFrame, qa_items: DataFrame) -> DataFrame:
+    """For each task and two of its models a < b: by how much a scores higher, and the error of that.
+
+    Questions about one image share what is hard about it, so the error comes from sums over images.
+    With d = hit of a - hit of b and m its mean over the n items that both answered, it is
+    scale / n * sqrt(sum over images of (sum of d - m)^2). Items of other tasks, and items that aren't
+    listed, are images of their own. ``better`` names the winner if the difference is beyond 1.96 errors.
+    """
+    images = qa_items.select(F.lit(OPEN_TASK).alias("task"), "item_id", F.col("imageId").alias("image"))
+    said = current_hits(predictions).groupBy("task", "item_id").agg(F.array_sort(F.collect_list(F.struct("model", "hit"))).alias("said"))
+    said = said.join(images, ["task", "item_id"], "left")
+    own = F.when(F.col("image").isNull(), F.col("item_id")).alias("item")
+    pairs = (said.select("task", "image", own, F.posexplode("said").alias("i", "a"), "said")
+             .select("task", "image", "item", "a", F.explode(F.expr("slice(said, i + 2, size(said))")).alias("b")))
+    clusters = pairs.groupBy("task", F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b"), "image", "item").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("a.hit") - F.col("b.hit")).alias("d"))
+    # sum (d - n m)^2 = sum d^2 - 2 m sum n d + m^2 sum n^2, all from whole numbers.
+    total = lambda x: F.sum(F.expr(x).cast("decimal(38,0)"))
+    sums = clusters.groupBy("task", "model_a", "model_b").agg(
+        F.sum("n").alias("n"), F.sum("d").alias("d"), F.count(F.lit(1)).alias("clusters"),
+        *(total(x).cast("double").alias(name) for name, x in (("dd", "d * d"), ("nd", "n * d"), ("nn", "n * n"))))
+    mean, scale = F.col("d") / F.col("n"), task_scale("task")
+    squares = F.greatest(F.col("dd") - 2 * mean * F.col("nd") + mean * mean * F.col("nn"), F.lit(0.0))
+    error = scale / F.col("n") * F.sqrt(squares)
+    out = sums.select("task", "model_a", "model_b", "n", (scale * mean).alias("difference"),
+                      F.when(F.col("clusters") > 1, F.when(error < 1e-9, F.lit(0.0)).otherwise(error)).alias("stderr"))
+    winner = F.when(F.col("difference") > 0, F.col("model_a")).otherwise(F.col("model_b"))
+    return out.withColumn("better", F.when(F.abs("difference") > 1.96 * F.col("stderr"), winner))

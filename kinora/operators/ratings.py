@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kinora.operators.ordered import in_order, latest
+
 PAIR_KEYS = ["userId", "movieId"]
 GOOD_RATING = 4.0
 # The clean rating scale: 0.5 to 5.0 in half steps.
@@ -211,3 +213,37 @@ def rating_check(ratings: DataFrame, movies: DataFrame) -> DataFrame:
               .when(bad, F.lit("bad_rating"))
               .when(F.col("_known").isNull(), F.lit("unknown_movie")))
     return j.select("userId", "movieId", "rating", "timestamp", reason.alias("reason"))
+
+
+def rating_when_tagged(tags: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each tags row with the rating that its user had last given the movie by then, if any.
+
+    Tags and ratings are sorted together by user, movie and time, and each tag takes the rating before
+    it, so the k*m pairs of a rating and a tag are never built. A rating of the same second counts;
+    of two such ratings the greater does.
+    """
+    given = (ratings.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
+             .groupBy(*PAIR_KEYS, "timestamp").agg(F.max("rating").alias("rating")))
+    events = given.select(*PAIR_KEYS, F.col("timestamp").alias("at"), F.lit(False).alias("is_tag"), F.lit(None).cast("string").alias("tag"), "rating") \
+        .unionByName(tags.select(*PAIR_KEYS, F.col("timestamp").alias("at"), F.lit(True).alias("is_tag"), "tag", F.lit(None).cast("double").alias("rating")))
+    rating = F.when(~F.col("is_tag"), F.struct(*PAIR_KEYS, "rating", F.col("at").alias("rating_ts")))
+    # The tag comes last, only to spread the many tags that one pair may have at one time.
+    known = latest(in_order(events, *PAIR_KEYS, "at", "is_tag", "tag"), rating, "last").where("is_tag")
+    own = (F.col("last.userId") == F.col("userId")) & (F.col("last.movieId") == F.col("movieId")) & F.col("at").isNotNull()
+    return known.select(*PAIR_KEYS, "tag", F.col("at").alias("tag_ts"), F.when(own, F.col("last.rating")).alias("rating"),
+                        F.when(own, F.col("last.rating_ts")).alias("rating_ts"))
+
+
+def rating_sessions(ratings: DataFrame, gap: int = 86_400) -> DataFrame:
+    """Each user's ratings in sessions, which end when no further rating follows within ``gap`` seconds.
+
+    Rows without a timestamp are left out; repeated ones and those without a rating count as activity.
+    """
+    rows = in_order(ratings.where("timestamp is not null"), "userId", "timestamp", "movieId", "rating")
+    rows = latest(rows, F.struct("userId", "timestamp"), "before", before=True)
+    goes_on = F.col("before.userId").eqNullSafe(F.col("userId")) & (F.col("timestamp") - F.col("before.timestamp") <= gap)
+    begins = ~F.coalesce(goes_on, F.lit(False))
+    rows = latest(rows, F.when(begins, F.col("timestamp")), "start_ts")
+    return rows.groupBy("userId", "start_ts").agg(
+        F.max("timestamp").alias("end_ts"), F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("movieId").alias("n_movies"),
+        F.avg("rating").alias("mean_rating"))

@@ -107,3 +107,8 @@ def approx_top_words(spark: SparkSession, root: str, k: int = TOP_WORDS_K,
                      error_share: float = TOP_WORDS_ERROR_SHARE) -> DataFrame:
     """The k most frequent words with counts estimated by a mergeable frequent-items sketch."""
     return sketches.heavy_hitters(words.tokens(_lines(spark, root)), k, error_share)
+
+
+def word_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Words that stand side by side more often than chance explains, such as names and set phrases."""
+    return words.word_collocations(_lines(spark, root))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinora.operators import difficulty
 from kinora.operators import evaluation as E
 from kinora.operators import harness as H
 from kinora.operators.results import published_scores
@@ -174,3 +175,16 @@ def run_models_on_benchmarks(spark: SparkSession, root: str, models: dict | None
     items = H.benchmark_items(load_table(spark, root, "qa_items"), load_table(spark, root, "choice_items"))
     log = H.run_models(items, models or baseline_models(spark, root), stamp)
     return store(log, f"{out}/answers")
+
+
+def model_score_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Whether one model really beats another, allowing for chance and for questions that share an image."""
+    return E.model_score_differences(_predictions(spark, root), load_table(spark, root, "qa_items"))
+
+
+def question_difficulty(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """How hard each question is, allowing for which models answered it; ``<out>/abilities`` rates the models."""
+    out = out_folder(spark, out_dir, "question_difficulty")
+    questions, abilities = difficulty.question_difficulty(_predictions(spark, root), out)
+    abilities.write.mode("overwrite").parquet(f"{out}/abilities")
+    return questions

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinora.operators import ratings as R
+from kinora.operators import recommend
+from kinora.operators.features import SPLIT_SEED, holdout_flag
+from kinora.operators.words import spelling_variants
 from kinora.plans.common import out_folder, store
 from kinora.sources.tables import load_table
 from kinora.sources.text_io import report_lines, write_lines
@@ -142,3 +145,44 @@ def movie_monthly_ratings(spark: SparkSession, root: str) -> DataFrame:
     return (r.groupBy("movieId", month.alias("month"))
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"),
                  F.avg("rating").alias("mean_rating")))
+
+
+def rating_when_tagged(spark: SparkSession, root: str) -> DataFrame:
+    """Each tag with the rating that its user had given the movie by then, not one changed later."""
+    return R.rating_when_tagged(_tags(spark, root), _ratings(spark, root))
+
+
+def rating_sessions(spark: SparkSession, root: str, gap: int = 86_400) -> DataFrame:
+    """Sessions of each user's activity: how often users come back, and how much they rate each time."""
+    return R.rating_sessions(_ratings(spark, root), gap)
+
+
+def tag_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of tags that one typing slip tells apart, the more common one first, so that they can be merged."""
+    return spelling_variants(_tags(spark, root), "tag")
+
+
+def similar_movies(spark: SparkSession, root: str) -> DataFrame:
+    """People who liked this also liked: each movie's ten closest by the share of common fans."""
+    return recommend.similar_movies(_ratings(spark, root), load_table(spark, root, "movies"))
+
+
+def recommend_movies(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The ten movies that each user would rate highest among those they haven't rated.
+
+    Tastes are learnt from current valid ratings. A fit on four fifths of them is measured on the rest:
+    ``<out>/holdout`` and the line ``<out>/report`` hold its error beside that of predicting the mean. The
+    model fitted on all of them is saved under ``<out>/model``; ``TasteModel.load`` reads it back.
+    """
+    out = out_folder(spark, out_dir, "recommend_movies")
+    movies = load_table(spark, root, "movies")
+    valid = R.rating_check(_ratings(spark, root), movies).where("reason is null").drop("reason")
+    current = store(R.latest_per_pair(valid).withColumn("is_test", holdout_flag(SPLIT_SEED, "userId", "movieId")), f"{out}/current")
+    trial = recommend.fit_tastes(current.where("not is_test"))
+    gap = lambda c: F.sqrt(F.avg((F.col("rating") - c) * (F.col("rating") - c)))
+    errors = store(trial.predict(current.where("is_test")).agg(
+        F.count(F.lit(1)).alias("n_test"), gap(F.col("predicted")).alias("holdout_rmse"), gap(F.lit(trial.mean)).alias("baseline_rmse")),
+        f"{out}/holdout").first()
+    write_lines(spark, [f"holdout_rmse:{errors['holdout_rmse']} baseline_rmse:{errors['baseline_rmse']}"], f"{out}/report")
+    recommend.fit_tastes(current).save(f"{out}/model")
+    return recommend.recommend(recommend.TasteModel.load(spark, f"{out}/model"), current, movies)

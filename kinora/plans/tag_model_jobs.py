@@ -166,22 +166,19 @@ def prediction_preview(spark: SparkSession, root: str, model_dir: str | None = N
                           F.asc_nulls_first("predictedRating")).limit(n)
 
 
-def saved_model_predictor(model_dir: str):
-    """A loader for ``batch_predict``: reads the saved tables once and scores text in pandas.
+def model_predictor(model: M.TextModel):
+    """A loader for ``batch_predict`` that scores text in Python.
 
-    Summation runs in idx order like the native scorer, so the figures agree.
+    The model has at most ``max_features`` terms, so it travels to the workers with the loader, and these
+    need no access to where it is stored. Summation runs in idx order like the native scorer, so the
+    figures agree.
     """
+    lookup = {r["term"]: (r["idx"], r["idf"], r["weight"]) for r in model.coefficients().collect()}
+    intercept = model.meta.first()["intercept"]
+
     def load():
         import regex
-        import pyarrow.parquet as pq
-
-        vocab = pq.read_table(f"{model_dir}/vocab").to_pandas()
-        weights = pq.read_table(f"{model_dir}/weights").to_pandas()
-        meta = pq.read_table(f"{model_dir}/meta").to_pandas()
-        table = vocab.merge(weights, on="idx")
-        lookup = {t: (int(i), float(f), float(w)) for t, i, f, w in
-                  zip(table["term"], table["idx"], table["idf"], table["weight"])}
-        intercept = float(meta["intercept"].iloc[0])
+
         pattern = regex.compile(WORD_TOKEN_PATTERN)
 
         def score(text: str) -> float:
@@ -208,12 +205,8 @@ def saved_model_predictor(model_dir: str):
 
 def batch_predict_tags(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Apply a Python predictor to every joined tag in Arrow batches, loaded once per worker."""
-    if model_dir is None:
-        out = out_folder(spark, None, "tag_model")
-        train_tag_model(spark, root, out_dir=out)
-        model_dir = f"{out}/model"
-    rows = _joined(spark, root)
-    return M.batch_predict(rows, saved_model_predictor(model_dir), "tag", "predictedRating")
+    predictor = model_predictor(_saved_model(spark, root, model_dir))
+    return M.batch_predict(_joined(spark, root), predictor, "tag", "predictedRating")
 
 
 def tag_model_round_trip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,3 +141,13 @@ def test_stored_word_counts_use_the_shuffle_partitions_of_the_session(spark, tmp
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert df.count() == 1000 and len(df.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_collocations_match_sql_and_a_table_worked_by_hand(spark):
+    root = sf_dir("0.01")
+    assert_same_rows(C.word_collocations(spark, root), reference_sql("word_collocations"), root, ["text_lines"])
+    # Cells 10, 0, 0 and 30, of which 2.5, 7.5, 7.5 and 22.5 are expected.
+    lines = spark.createDataFrame([("Old, TOWN",)] * 10 + [("aa bb",)] * 30 + [(None,), ("one",)], "value string")
+    got = {r.first_word: r for r in words.word_collocations(lines).collect()}
+    assert got["old"].second_word == "town" and got["old"].n == 10 and got["old"].expected == 2.5
+    assert got["old"].score == pytest.approx(2 * (10 * math.log(4) + 30 * math.log(4 / 3)))

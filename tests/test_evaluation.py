@@ -17,7 +17,7 @@ TABLES = ["predictions", "qa_items", "choice_items", "run_reports"]
     "benchmark_scores", "run_scores", "compare_models", "eval_subset", "hashed_eval_subset",
     "subset_scores", "exact_match_by_question_type", "choice_accuracy_by_category",
     "model_pair_contingency", "validate_choice_items", "validate_prediction_logs",
-    "miss_causes", "suspect_gold_answers", "run_scores_vs_published",
+    "miss_causes", "suspect_gold_answers", "run_scores_vs_published", "model_score_differences",
 ])
 def test_matches_reference_sql(spark, name):
     root = sf_dir("0.01")
@@ -140,3 +140,50 @@ def test_miss_causes_and_votes_by_hand(spark):
     assert causes == {"a": ["right"], "b": ["format"], "c": ["wordy"], "d": ["wrong"], "e": ["empty"], "f": ["wrong"]}
     items = spark.createDataFrame([("scene_qa_ru", 1, "да", "?")], "task string, item_id bigint, gold string, question string")
     assert tuple(E.gold_answer_votes(logs, items).first()) == ("scene_qa_ru", 1, "да", 6, 1, "дата", 2, True, "?")
+
+
+def _answers(spark, hits):
+    """Answers made up for the test, from (model, item, hit)."""
+    return spark.createDataFrame([(m, "scene_qa_ru", i, "да" if h else "нет", "да", f"{m}/1", datetime.datetime(2024, 1, 1)) for m, i, h in hits],
+                                 PREDICTIONS_SCHEMA)
+
+
+def test_score_difference_by_hand(spark):
+    """a is right on all six questions, b on one; four of these questions are about one image."""
+    logs = _answers(spark, [(m, i, m == "a" or i == 1) for m in "ab" for i in range(1, 7)] + [("c", 1, True), ("d", 99, True)])
+    items = spark.createDataFrame([(i, "x" if i < 5 else "y") for i in range(1, 6)], "item_id bigint, imageId string")
+    got = {(r.model_a, r.model_b): r for r in E.model_score_differences(logs, items).collect()}
+    assert set(got) == {("a", "b"), ("a", "c"), ("b", "c")}
+    # d is 0, 1, 1, 1, 1, 1 and its mean 5/6; the images' sums of d less the mean are -1/3, 1/6 and 1/6.
+    assert got["a", "b"].n == 6 and got["a", "b"].difference == pytest.approx(5 / 6) and got["a", "b"].better == "a"
+    assert got["a", "b"].stderr == pytest.approx(math.sqrt(1 / 9 + 1 / 36 + 1 / 36) / 6)
+    assert (got["a", "c"].difference, got["a", "c"].stderr, got["a", "c"].better) == (0, None, None)
+
+
+def test_difficulties_are_the_exact_minimum(spark, tmp_dir):
+    """Against gradient descent on the whole sum, with models that answered different questions."""
+    import random
+
+    import numpy as np
+
+    from kinora.operators.difficulty import question_difficulty
+
+    rng = random.Random(3)
+    hits = [(f"m{m}", i, rng.random() < 1 / (1 + math.exp(i / 4 - 3 - m))) for m in range(5) for i in range(40) if rng.random() < 0.7]
+    questions, abilities = question_difficulty(_answers(spark, hits), tmp_dir)
+    model, item, right = (np.array(x) for x in ([int(m[1]) for m, _, _ in hits], [i for _, i, _ in hits], [h for _, _, h in hits]))
+    a, d = np.zeros(5), np.zeros(40)
+    for _ in range(20_000):
+        gap = 1 / (1 + np.exp(d[item] - a[model])) - right
+        a, d = a - 0.05 * (np.bincount(model, gap, 5) + a), d - 0.05 * (d - np.bincount(item, gap, 40))
+    got = questions.collect()
+    assert len(got) == len(set(item.tolist())) and all(abs(r.difficulty - d[r.item_id]) < 1e-6 for r in got)
+    assert all((r.n_models, r.n_right) == ((item == r.item_id).sum(), right[item == r.item_id].sum()) for r in got)
+    assert all(abs(r.ability - a[int(r.model[1])]) < 1e-6 for r in abilities.collect())
+    assert np.corrcoef([r.difficulty for r in got], [r.item_id for r in got])[0, 1] > 0.7  # as planted
+
+
+def test_difficulty_of_no_answers(spark, tmp_dir):
+    from kinora.operators.difficulty import question_difficulty
+
+    assert question_difficulty(spark.createDataFrame([], PREDICTIONS_SCHEMA), tmp_dir)[0].count() == 0

@@ -2,12 +2,16 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from kinora.functions.workers import once_per_worker
 from kinora.operators import ratings, regression, words
+from kinora.operators.results import as_number
 from kinora.plans import corpus_jobs, results_jobs
+from kinora.plans.tag_model_jobs import model_predictor
 from kinora.sources import csv_io, text_io
+from kinora.sources.result_files import parse_result_documents
 
 
 def _write(root, rel, text):
@@ -98,3 +102,27 @@ def test_predictor_loads_once_a_worker(spark, tmp_dir):
     loads = [open(os.path.join(tmp_dir, f)).read() for f in os.listdir(tmp_dir) if f.startswith("load-")]
     assert loads and all(x == "x" for x in loads)
     assert once_per_worker("test", lambda: 1) == once_per_worker("test", lambda: 2) == 1
+
+
+@pytest.mark.parametrize("number", ["NaN", "-Infinity", "+INF"])
+def test_numbers_that_json_lacks_fail_the_job(spark, tmp_dir, number):
+    content = '{"results": {"t": {"acc,none": %s, "f1,none": 0.450}}}' % number
+    files = spark.createDataFrame([("./m/1_results.json", content)], "source_file string, content string")
+    with pytest.raises(Exception, match="(?i)malformed|parse"):
+        parse_result_documents(files).collect()
+
+
+def test_only_numbers_get_a_value(spark):
+    texts = {"0.450": 0.45, "1d": None, "NaN": None, "-2e3": -2000.0, "N/A": None, "7": 7.0, " 1": None, "Infinity": None}
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", as_number(F.col("t")).alias("v")).collect()
+    assert dict(map(tuple, got)) == texts
+
+
+def test_predictor_carries_the_model_tables(spark):
+    """The loader works on workers that can't reach the folder of the model."""
+    model = regression.TextModel(spark.createDataFrame([("dark", 0, 2.0), ("dark sky", 1, 3.0)], "term string, idx int, idf double"),
+                                 spark.createDataFrame([(0, 0.5), (1, -1.0)], "idx int, weight double"),
+                                 spark.createDataFrame([(3.0, "{}")], "intercept double, params string"))
+    texts = spark.createDataFrame([(i, t) for i, t in enumerate(["none", "Dark", "dark sky", None])], "i int, tag string")
+    got = regression.batch_predict(texts, model_predictor(model), "tag").orderBy("i").collect()
+    assert [r.prediction for r in got] == [3.0, 3.5, pytest.approx(3 + (2 * 0.5 - 3) / 13 ** 0.5), None]
