@@ -24,10 +24,10 @@ ANSWERED = "block long, keys array<bigint>"
 def in_blocks(documents: DataFrame, *carried: str) -> DataFrame:
     """doc_id, text, the carried columns as struct ``row``, and the block, in the order of ids.
 
-    Rows without an id form the first block.
+    Rows without an id come first, in blocks of their own by a hash of their text.
     """
     row = [F.struct(*(F.col(f"`{c}`") for c in carried)).alias("row")] if carried else []
-    block = F.coalesce(F.shiftright(F.col("doc_id").cast("long"), BLOCK_BITS), F.lit(-(2**63)))
+    block = F.coalesce(F.shiftright(F.col("doc_id").cast("long"), BLOCK_BITS), F.pmod(F.xxhash64("text"), F.lit(4096)) - F.lit(2**63 - 1))
     return documents.select("doc_id", "text", *row, block.alias("block"))
 
 
@@ -52,7 +52,7 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 def asked(block: int, keys: np.ndarray, buckets: int, **values: np.ndarray) -> pa.Table:
     """Rows that deal distinct ascending keys, with the values given for each, to their buckets."""
-    return _dealt(block, bucket_of(keys, buckets), buckets, keys=keys.view(np.int64), **values)
+    return _dealt(block, bucket_of(keys, buckets), keys=keys.view(np.int64), **values)
 
 
 def shortened(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -63,9 +63,9 @@ def shortened(keys: np.ndarray, buckets: int) -> np.ndarray:
     return bucket_of(keys, buckets).astype(np.uint64) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
 
 
-def asked_short(block: int, keys: np.ndarray, buckets: int) -> pa.Table:
+def asked_short(block: int, keys: np.ndarray) -> pa.Table:
     """Deal distinct ascending keys from ``shortened`` to their buckets, in half the space."""
-    return _dealt(block, keys >> np.uint64(32), buckets, keys=keys.astype(np.uint32).view(np.int32))
+    return _dealt(block, keys >> np.uint64(32), keys=keys.astype(np.uint32).view(np.int32))
 
 
 def lengthened(table: pa.Table) -> pa.Table:
@@ -77,14 +77,12 @@ def lengthened(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"], "keys": pa.ListArray.from_arrays(pa.array(ends - ends[0]), pa.array(keys))})
 
 
-def _dealt(block: int, bucket: np.ndarray, buckets: int, **lists: np.ndarray) -> pa.Table:
-    bounds = np.searchsorted(bucket, np.arange(buckets + 1)).astype(np.int32)
-    rows = pa.table({
-        "bucket": pa.array(np.arange(buckets, dtype=np.int32)),
-        "block": pa.array(np.full(buckets, block, np.int64)),
-        **{name: pa.ListArray.from_arrays(pa.array(bounds), pa.array(value)) for name, value in lists.items()},
-    })
-    return rows.filter(pa.array(np.diff(bounds) > 0))
+def _dealt(block: int, bucket: np.ndarray, **lists: np.ndarray) -> pa.Table:
+    """A row for each bucket that gets a key; ``bucket`` ascends."""
+    starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[:len(bucket)])
+    bounds = pa.array(np.append(starts, len(bucket)).astype(np.int32))
+    return pa.table({"bucket": pa.array(bucket[starts].astype(np.int32)), "block": pa.array(np.full(len(starts), block, np.int64)),
+                     **{name: pa.ListArray.from_arrays(bounds, pa.array(value)) for name, value in lists.items()}})
 
 
 def flat(table: pa.Table, name: str = "keys") -> np.ndarray:

@@ -30,7 +30,7 @@ WORDS = ~ENDS & ~np.isin(np.arange(256), [0x20, 0x09])
 #: Words in the longest phrases.
 LONGEST = 3
 
-OCCURRENCES = "lang string, words array<string>, word array<int>, pieces array<int>"
+OCCURRENCES = "langs array<string>, sizes array<bigint>, words array<string>, lang array<int>, word array<int>, pieces array<int>"
 ASKED = f"{blocks.ASKED}, n array<int>"
 COUNTED = "block long, keys array<bigint>, n array<bigint>, first array<boolean>"
 PHRASES = {"lang": pa.string(), "phrase": pa.string(), "length": pa.int32(), **dict.fromkeys(("a", "l", "r", "l2", "r2"), pa.int64())}
@@ -70,26 +70,28 @@ def frequent(places: np.ndarray, keys: np.ndarray, answers: pa.Table) -> Relatio
 
 
 def occurrences(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The words of each language in a block: distinct words, their sequence, and the words in each piece."""
+    """Blocks of text as the distinct words of each language, their sequence, and the words in each piece."""
     for table in slices(batches, block_bytes):
-        for lang in pc.unique(table["lang"]):
-            data, bounds = utf8(table.filter(pc.equal(table["lang"], lang))["text"])
-            data = LOWER[data]
-            starts, ends, texts = word_spans(data, bounds, WORDS)
-            _, example, word = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
-            names = [data[a:b].tobytes().decode() for a, b in zip(starts[example], ends[example], strict=True)]
-            piece = np.cumsum(ENDS[data])[starts] + np.repeat(np.arange(len(texts) - 1), np.diff(texts))
-            pieces = np.unique(piece, return_counts=True)[1]
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([lang.as_py()]), "words": pa.array([names], pa.list_(pa.string())),
-                "word": pa.array([word.astype(np.int32)]), "pieces": pa.array([pieces.astype(np.int32)])})
+        data, bounds = utf8(table["text"])
+        data = LOWER[data]
+        starts, ends, texts = word_spans(data, bounds, WORDS)
+        langs = table["lang"].combine_chunks().dictionary_encode()
+        document = np.repeat(np.arange(len(texts) - 1), np.diff(texts))
+        lang = langs.indices.to_numpy()[document]
+        _, example, word = np.unique(mix(word_hashes(data, starts, ends) + lang.astype(np.uint64)), return_index=True, return_inverse=True)
+        names = [data[a:b].tobytes().decode() for a, b in zip(starts[example], ends[example], strict=True)]
+        pieces = np.unique(np.cumsum(ENDS[data])[starts] + document, return_counts=True)[1]
+        yield pa.RecordBatch.from_pydict({
+            "langs": pa.array([langs.dictionary.to_pylist()], pa.list_(pa.string())), "sizes": pa.array([np.bincount(lang, minlength=len(langs.dictionary))]),
+            "words": pa.array([names], pa.list_(pa.string())), "lang": pa.array([lang[example]]),
+            "word": pa.array([word.astype(np.int32)]), "pieces": pa.array([pieces.astype(np.int32)])})
 
 
 def words_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Places and keys of all words of a stored block. Between two pieces, one place is free."""
-    data, bounds = utf8(pa.concat_arrays([block["lang"].combine_chunks(), block["words"].combine_chunks().flatten()]))
-    hashes = word_hashes(data, bounds[:-1], bounds[1:])
-    keys = mix(hashes[0] + hashes[1:])[blocks.flat(block, "word")]
+    langs, words = (word_hashes(data, bounds[:-1], bounds[1:]) for data, bounds in (
+        utf8(block[name].combine_chunks().flatten()) for name in ("langs", "words")))
+    keys = mix(mix(langs)[blocks.flat(block, "lang")] + words)[blocks.flat(block, "word")]
     pieces = blocks.flat(block, "pieces")
     return np.arange(len(keys)) + np.repeat(np.arange(len(pieces)), pieces), keys
 
@@ -119,6 +121,9 @@ def frequent_phrases(documents: DataFrame, least: int = 10, block_bytes: int = 1
     spark = documents.sparkSession
     buckets, folder = blocks.bucket_count(spark), work_dir(spark, "collocations")
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    # Many small blocks would each send a few phrases to every bucket.
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = texts.coalesce(1 + size // block_bytes)
     stored = store(texts.mapInArrow(lambda batches: occurrences(batches, block_bytes), OCCURRENCES).withColumn("block", F.monotonically_increasing_id()), f"{folder}/words")
 
     def ask(block: pa.Table, keys: np.ndarray) -> pa.Table:
@@ -149,7 +154,8 @@ def frequent_phrases(documents: DataFrame, least: int = 10, block_bytes: int = 1
     def name(block: pa.Table, answers: pa.Table) -> pa.Table:
         """Spell out the phrases that this block is the first to hold."""
         known, (places, _) = relations(block, answers, LONGEST), words_of(block)
-        spelled, word = block["words"].combine_chunks().flatten(), blocks.flat(block, "word")
+        langs, spelled = (block[c].combine_chunks().flatten() for c in ("langs", "words"))
+        lang, word = blocks.flat(block, "lang"), blocks.flat(block, "word")
         count = lambda relation, at: relation.counts[np.searchsorted(relation.places, at)]
         out = []
         for length, (shorter, found) in enumerate(zip(known, known[1:]), 2):
@@ -157,7 +163,7 @@ def frequent_phrases(documents: DataFrame, least: int = 10, block_bytes: int = 1
             example = example[found.first[example]]
             start = found.places[example]
             at, none = np.searchsorted(places, start), pa.nulls(len(start), pa.int64())
-            columns = [pa.array([block["lang"][0].as_py()] * len(start), pa.string()),
+            columns = [langs.take(pa.array(lang[word[at]])),
                        pc.binary_join_element_wise(*(spelled.take(pa.array(word[at + i])) for i in range(length)), " "),
                        pa.array(np.full(len(start), length, np.int32)), found.counts[example],
                        count(known[0], start), count(shorter, start + 1),
@@ -172,7 +178,8 @@ def frequent_phrases(documents: DataFrame, least: int = 10, block_bytes: int = 1
         known = known.unionByName(counted(longer, length))
     schema = T.StructType([T.StructField(k, from_arrow_type(v)) for k, v in PHRASES.items()])
     phrases = store(by_block.cogroup(known.groupBy("block")).applyInArrow(name, schema), f"{folder}/phrases")
-    return phrases, stored.groupBy("lang").agg(F.sum(F.size("word")).alias("n"))
+    sizes = stored.select(F.explode(F.arrays_zip("langs", "sizes")).alias("x"))
+    return phrases, sizes.groupBy(F.col("x.langs").alias("lang")).agg(F.sum("x.sizes").alias("n"))
 
 
 def best_phrases(phrases: DataFrame, sizes: DataFrame, most: int) -> DataFrame:

@@ -127,7 +127,7 @@ def without_repeats(documents: DataFrame, search: Search,
 
     def ask_anchors(table: pa.Table) -> pa.Table:
         _, hashes = anchors(*search.units(table), search)
-        return blocks.asked_short(blocks.block_of(table), np.unique(blocks.shortened(hashes, buckets)), buckets)
+        return blocks.asked_short(blocks.block_of(table), np.unique(blocks.shortened(hashes, buckets)))
 
     def ask_runs(table: pa.Table, answers: pa.Table) -> pa.Table:
         values, bounds = search.units(table)
