@@ -19,12 +19,16 @@ PASS_BYTES = 16 << 20
 
 @dataclass(frozen=True)
 class Index:
-    """Windows of items, each filed under its rarest word, in the order of these words."""
+    """Distinct windows, each filed under its rarest word, in the order of these words.
+
+    Window ``w`` belongs to ``items[bounds[w]:bounds[w + 1]]``; an instruction may stand in all of them.
+    """
 
     rarest: np.ndarray
     offsets: np.ndarray
     lengths: np.ndarray
     hashes: np.ndarray
+    bounds: np.ndarray
     items: np.ndarray
     names: list[str]
 
@@ -49,13 +53,15 @@ def index_windows(items: pa.Table, window: int, vocabulary: np.ndarray, frequenc
     places = starts[:, None] + np.minimum(np.arange(window), size[:, None] - 1)
     offsets = frequent[places].argmin(axis=1) if len(places) else np.zeros(0, np.int64)
     rarest = hashes[starts + offsets]
-    order = np.argsort(rarest)
-    return Index(rarest[order], offsets[order], size[order], Prefix(hashes).spans(starts, starts + size)[order], item[order],
-                 items["item_id"].to_pylist())
+    windows = Prefix(hashes).spans(starts, starts + size)
+    order = np.lexsort((item, windows, rarest))
+    first = np.flatnonzero(np.append(True, windows[order][1:] != windows[order][:-1])[:len(order)])
+    some = order[first]
+    return Index(rarest[some], offsets[some], size[some], windows[some], np.append(first, len(order)), item[order], items["item_id"].to_pylist())
 
 
 def occurrences(hashes: np.ndarray, bounds: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and item of each window that occurs, among the words of several texts.
+    """Start, end and number of each window that occurs, among the words of several texts.
 
     A place is looked at only if its word is the rarest of some window, and only if the whole
     window fits into the text around it.
@@ -70,7 +76,7 @@ def occurrences(hashes: np.ndarray, bounds: np.ndarray, index: Index) -> tuple[n
     starts, filed = starts[fits], filed[fits]
     ends = starts + index.lengths[filed]
     equal = Prefix(hashes).spans(starts, ends) == index.hashes[filed]
-    return starts[equal], ends[equal], index.items[filed[equal]]
+    return starts[equal], ends[equal], filed[equal]
 
 
 def word_counts(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
@@ -121,14 +127,16 @@ def _search(marked: DataFrame, index: Index) -> DataFrame:
     def searched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in slices(batches):
             hashes, bounds = words(table)
-            starts, ends, items = occurrences(hashes, bounds, index)
+            starts, ends, windows = occurrences(hashes, bounds, index)
             places = np.flatnonzero(covered(len(hashes), starts, ends))
             hits, found = table["hit"].to_pylist(), table["items"].to_pylist()
             text = np.searchsorted(bounds, places, "right") - 1
             for t in np.unique(text):
                 hits[t] = np.union1d(hits[t], places[text == t] - bounds[t]).astype(int).tolist()
-            for t, item in set(zip((np.searchsorted(bounds, starts, "right") - 1).tolist(), items.tolist(), strict=True)):
-                found[t] = sorted({*found[t], index.names[item]})
+            text = np.searchsorted(bounds, starts, "right") - 1
+            for t in np.unique(text):
+                items = {i for w in np.unique(windows[text == t]) for i in index.items[index.bounds[w]:index.bounds[w + 1]].tolist()}
+                found[t] = sorted({*found[t], *(index.names[i] for i in items)})
             new = {"n_words": pa.array(np.diff(bounds).astype(np.int64)), "hit": pa.array(hits, pa.list_(pa.int32())),
                    "items": pa.array(found, pa.list_(pa.string()))}
             for name, column in new.items():

@@ -26,8 +26,8 @@ FAMILIES = {
     "slavic": ("be", "bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
 }
 
-#: Cells that letter triples are hashed into.
-CELLS = 2048
+#: Cells that letter triples are hashed into, and texts whose vectors are held at once.
+CELLS, TEXTS = 2048, 512
 _BYTE = np.arange(256)
 LETTERS = ((_BYTE >= 0x61) & (_BYTE <= 0x7A)) | (_BYTE >= 0x80)
 
@@ -102,7 +102,7 @@ def identify_languages(documents: DataFrame, taught: DataFrame, families: dict[s
         return documents.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
 
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in slices(batches):
+        for table in slices(batches, rows=TEXTS):
             values = pa.FixedSizeListArray.from_arrays(pa.array(triples(table).astype(np.float32).ravel()), CELLS)
             yield from table.select(["lang"]).append_column("x", values.cast(pa.list_(pa.float32()))).to_batches()
 
@@ -117,7 +117,7 @@ def identify_languages(documents: DataFrame, taught: DataFrame, families: dict[s
     rows.unpersist()
 
     def told(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in slices(batches, 1 << 21):
+        for table in slices(batches, 1 << 21, TEXTS):
             x = triples(table)
             chosen, score = first.choose(x)
             names = np.empty(len(x), object)

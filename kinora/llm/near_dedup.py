@@ -34,23 +34,28 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return Prefix(hashes).spans(starts, starts + np.minimum(counts, SHINGLE)[text]), np.concatenate(([0], ends))
 
 
+def labelled(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Hashes that also tell how often each value occurred before in its text, so that none repeats."""
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    order = np.lexsort((hashes, text))
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (hashes[order][1:] != hashes[order][:-1]) | (text[order][1:] != text[order][:-1])
+    place = np.arange(len(order))
+    out = hashes.copy()
+    out[order] += (place - np.maximum.accumulate(np.where(fresh, place, 0))).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    return mix(out)
+
+
 def order_minhash(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sketches of texts that have shingles: one row a text.
 
     Shingles are labelled with how often they occurred before in the text. Each sketch orders them
     by a hash of its own, takes the least ones and keeps these in the order of the text.
     """
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    order = np.lexsort((hashes, text))
-    fresh = np.ones(len(order), bool)
-    fresh[1:] = (hashes[order][1:] != hashes[order][:-1]) | (text[order][1:] != text[order][:-1])
-    place = np.arange(len(order))
-    labelled = hashes.copy()
-    labelled[order] += (place - np.maximum.accumulate(np.where(fresh, place, 0))).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    labelled = mix(labelled)
+    text, marked = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), labelled(hashes, bounds)
     out = np.empty((len(bounds) - 1, SKETCHES), np.uint64)
     for s, odd in enumerate(mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)):
-        scores, taken = (labelled ^ (labelled >> np.uint64(29))) * odd, []
+        scores, taken = (marked ^ (marked >> np.uint64(29))) * odd, []
         for _ in range(TAKEN):
             least = np.minimum.reduceat(scores, bounds[:-1])
             at = np.flatnonzero(scores == least[text])
@@ -94,7 +99,7 @@ def edit_distances(pairs: list[tuple[np.ndarray, np.ndarray]], band: int) -> np.
 
 def alike(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float) -> np.ndarray:
     """Which pairs have an edit distance of at most 1 - similarity of the longer text's words."""
-    most = np.array([int((1 - similarity) * max(len(a), len(b))) for a, b in pairs], np.int64)
+    most = np.array([most_edits(len(a), len(b), similarity) for a, b in pairs]).astype(np.int64)
     out, open_, band = np.zeros(len(pairs), bool), np.arange(len(pairs)), 16
     while len(open_):
         for group in np.array_split(open_, -(-len(open_) * band // 4096)):
@@ -117,18 +122,24 @@ def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from rows.to_batches()
 
 
+def most_edits(one: np.ndarray, other: np.ndarray, similarity: float) -> np.ndarray:
+    """How many edits texts of so many words may be apart."""
+    return (1 - similarity) * np.maximum(one, other) + 1e-9
+
+
 def _verified(similarity: float):
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = pa.Table.from_batches([batch.slice(start, 256)])
-                sides = [words(part.select([c]).rename_columns(["text"])) for c in ("one", "other")]
-                sets = [shingles(*side) for side in sides]
+            # A slice is as long as its first texts say; their partners differ little in length, or drop out.
+            for part in slices([batch.rename_columns(["a", "b", "text", "other"])], 1 << 20, 256):
+                sides = [words(part.select([c]).rename_columns(["text"])) for c in ("text", "other")]
+                bags = [labelled(*side) for side in sides]
                 near, pairs = [], []
                 for i in range(part.num_rows):
-                    one, other = (np.unique(h[b[i]:b[i + 1]]) for h, b in sets)
-                    common = len(np.intersect1d(one, other, assume_unique=True))
-                    if common >= similarity * (len(one) + len(other) - common):
+                    one, other = (bag[b[i]:b[i + 1]] for bag, (_, b) in zip(bags, sides, strict=True))
+                    # Each word without a counterpart takes an edit.
+                    apart = max(len(one), len(other)) - len(np.intersect1d(one, other, assume_unique=True))
+                    if apart <= most_edits(len(one), len(other), similarity):
                         near.append(i)
                         pairs.append(tuple(h[b[i]:b[i + 1]] for h, b in sides))
                 kept = np.array(near, np.int64)[alike(pairs, similarity)] if near else np.array([], np.int64)
@@ -136,31 +147,29 @@ def _verified(similarity: float):
     return verify
 
 
-def common_shingles(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many distinct shingles each two texts have in common, and how many each text has."""
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+def common_words(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many words each two texts have in common, repeated ones as often as both have them."""
+    text, hashes = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), labelled(hashes, bounds)
     order = np.lexsort((text, hashes))
     hashes, text = hashes[order], text[order]
-    new = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
-    kept = new | np.append(True, text[1:] != text[:-1])[:len(hashes)]
-    column, text = np.cumsum(new)[kept] - 1, text[kept]
-    each = np.bincount(text, minlength=len(bounds) - 1)
+    column = np.cumsum(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]) - 1
     shared = np.bincount(column)[column] > 1
     column, text = np.unique(column[shared], return_inverse=True)[1], text[shared]
-    common = np.zeros((len(each), len(each)), np.float32)
+    common = np.zeros((len(bounds) - 1, len(bounds) - 1), np.float32)
     for start in range(0, column.max(initial=-1) + 1, 4096):
         first, last = np.searchsorted(column, (start, start + 4096))
-        holds = np.zeros((len(each), column[last - 1] - start + 1), np.float32)
+        holds = np.zeros((len(common), column[last - 1] - start + 1), np.float32)
         holds[text[first:last], column[first:last] - start] = 1
         common += holds @ holds.T
-    return common, each
+    return common
 
 
 def missing_links(texts: pa.Table, classes: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
     """Rows of linked texts that join all classes which any linked pair of these texts joins."""
     hashes, bounds = words(texts)
-    common, each = common_shingles(*shingles(hashes, bounds))
-    one, other = np.nonzero(np.triu(common >= similarity * (each[:, None] + each - common), 1))
+    sizes = np.diff(bounds)
+    apart = np.maximum(sizes[:, None], sizes) - common_words(hashes, bounds)
+    one, other = np.nonzero(np.triu(apart <= most_edits(sizes[:, None], sizes, similarity), 1))
     classes = classes.copy()
     while len(one):
         apart = classes[one] != classes[other]
@@ -234,11 +243,11 @@ def connected(edges: DataFrame, folder: str) -> DataFrame:
 def near_copies(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """doc_id and class_id, the least id among the documents that are linked to it.
 
-    Two texts are linked if they are equal, or if at least ``similarity`` of their distinct runs
-    of five words (together) are common to both and they align with at most 1 - ``similarity``
-    edits a word. Words are lower-case alphanumeric runs. Links carry over: a copy of a copy is in
-    the class. Candidates share an Order MinHash sketch; texts of 0.8 similarity share one of the
-    20 with a chance above 0.999999. Each candidate is first held against the most typical text
+    Two texts are linked if they are equal, or if they align with at most 1 - ``similarity`` edits for
+    each word of the longer one. Words are lower-case alphanumeric runs. Links carry over: a copy of a
+    copy is in the class. Candidates share an Order MinHash sketch over runs of five words: of texts
+    with one word in 20 changed, all but a few in 10,000 share one of the 20 sketches, with one in 10
+    all but a few in 100; texts with more scattered edits may be missed. Each candidate is first held against the most typical text
     among those that share the sketch, the one that has most company in its other sketches, which
     joins most groups at a few comparisons a member. Texts that share a sketch and are still in
     different classes are then held against each other, so no link between candidates is missed.

@@ -111,13 +111,13 @@ def covered(count: int, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.cumsum(steps[:count]) > 0
 
 
-def slices(batches: Iterable[pa.RecordBatch], most: int = 1 << 22) -> Iterator[pa.Table]:
-    """Cut batches so that the ``text`` columns hold about ``most`` bytes, whatever the texts' lengths."""
+def slices(batches: Iterable[pa.RecordBatch], most: int = 1 << 22, rows: int = 1 << 31) -> Iterator[pa.Table]:
+    """Cut batches so that the ``text`` columns hold about ``most`` bytes, whatever the texts' lengths, and ``rows`` rows at most."""
     for batch in batches:
         table = pa.Table.from_batches([batch])
         _, bounds = utf8(table["text"])
         start = 0
         while start < table.num_rows:
-            end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + most, "right")) - 1)
+            end = min(start + rows, max(start + 1, int(np.searchsorted(bounds, bounds[start] + most, "right")) - 1))
             yield table.slice(start, end - start)
             start = end

@@ -95,15 +95,26 @@ def test_fingerprints(documents, rows):
     assert len({(r[1] or "", got[r[0]].fingerprint) for r in rows}) == len(set(texts))
 
 
+def edits(a, b, most):
+    """Edit distance of two word lists, or more than ``most``."""
+    if max(len(a), len(b)) - sum((Counter(a) & Counter(b)).values()) > most:
+        return most + 1
+    a, b = (np.array([hash(w) for w in x]) for x in (a, b))
+    row = np.arange(len(b) + 1)
+    for i, word in enumerate(a, 1):
+        step = np.minimum(row[1:] + 1, row[:-1] + (b != word))
+        row = np.minimum.accumulate(np.concatenate(([i], step)) - np.arange(len(b) + 1)) + np.arange(len(b) + 1)
+    return row[-1]
+
+
 def linked_classes(rows):
-    """The class of each document when every pair is compared."""
+    """The class of each document when every pair is aligned."""
     words = {r[0]: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (r[1] or "").lower()) for r in rows}
-    sets = {k: {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for k, w in words.items()}
-    root = {k: k for k in sets}
+    root = {k: k for k in words}
     for a, text, *_ in rows:
         for b, other, *_ in rows:
-            common = len(sets[a] & sets[b])
-            if b < a and (text == other is not None or common and common >= 0.8 * len(sets[a] | sets[b])):
+            most = max(len(words[a]), len(words[b])) // 5
+            if b < a and root[a] != root[b] and (text == other is not None or words[a] and words[b] and edits(words[a], words[b], most) <= most):
                 old, new = max(root[a], root[b]), min(root[a], root[b])
                 root = {k: new if v == old else v for k, v in root.items()}
     return root
@@ -117,17 +128,29 @@ def test_near_copies(documents, rows):
 def test_near_copies_among_pages_of_one_template(spark, monkeypatch, part):
     """Pages that are too far from each other to be linked, but for some pairs."""
     monkeypatch.setattr(near_dedup, "PART", part)
-    template, pages = [f"t{i}" for i in range(170)], []
+    template, pages = [f"t{i}" for i in range(150)], []
     for i in range(60):
-        own = [f"p{i}x{j}" for j in range(30)]
-        edited = own[:10 if i % 2 else 0]
-        edited += [f"q{i}x{j}" for j in range(30 - len(edited))]
+        own = [f"p{i}x{j}" for j in range(50)]
+        edited = own[:30 if i % 2 else 0]
+        edited += [f"q{i}x{j}" for j in range(50 - len(edited))]
         pages += [(2 * i, " ".join(template + own)), (2 * i + 1, " ".join(template + edited))]
     want = linked_classes(pages)
     assert len(set(want.values())) == 90
     assert dict(map(tuple, near_dedup.near_copies(spark.createDataFrame(pages, "doc_id long, text string")).collect())) == want
 
 
+@pytest.mark.parametrize("share, least", [(0.01, 99), (0.05, 97), (0.1, 90)])
+def test_edited_copies_are_found(spark, share, least):
+    """100 texts of 300 words, each with a copy in which some words are replaced, dropped or added."""
+    rng, pages = random.Random(9), []
+    for i in range(100):
+        words = [f"w{rng.randrange(3000)}" for _ in range(300)]
+        copy = [x for w in words for x in ([w] if rng.random() > share else rng.choice([["new"], [], [w, "more"]]))]
+        pages += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(copy))]
+    got = dict(map(tuple, near_dedup.near_copies(spark.createDataFrame(pages, "doc_id long, text string")).collect()))
+    assert sum(got[2 * i + 1] == 2 * i for i in range(100)) >= least and all(v in (k, k - 1) for k, v in got.items())
+
+
 def test_sentencepiece_ids_and_round_trip(documents, rows):
     import sentencepiece
 
@@ -155,6 +178,23 @@ def test_contamination(spark, documents, rows):
         assert got[doc_id].contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
 
 
+def test_items_that_share_an_instruction(spark):
+    """The instruction is looked for once, however many items begin with it."""
+    instruction = " ".join(f"i{n}" for n in range(20))
+    items = spark.createDataFrame([(f"q{i}", f"{instruction} question {i}") for i in range(2000)], "item_id string, text string")
+    texts = spark.createDataFrame([(0, f"some words {instruction}"), (1, f"{instruction} question 7"), (2, "question 7")], "doc_id long, text string")
+    got = {r.doc_id: r for r in decontamination.mark_contamination(texts, items).collect()}
+    assert [(got[i].n_hit, len(got[i]["items"])) for i in range(3)] == [(20, 2000), (22, 2000), (0, 0)]
+
+
+def test_repeats_among_rows_without_an_id(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = spark.createDataFrame([(None, text), (None, text), (4, text), (4, text + " end"), (None, None)], "doc_id long, text string")
+    assert sorted(r.n_removed for r in substring_dedup.repeated_passage_digests(rows).collect()) == [0, 0, 100, 100, 100]
+    assert sorted(r.n_removed for r in suffix_dedup.repeated_string_digests(rows).collect()) == [0, 0, 0, 0, 0]
+    assert {r.n_removed for r in suffix_dedup.repeated_string_digests(rows.withColumn("text", F.repeat("text", 3))).collect()} > {0}
+
+
 def test_hilbert_curve_moves_one_cell_at_a_time():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     index = sharding.hilbert_index(cells, 3)
