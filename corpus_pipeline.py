@@ -18,8 +18,13 @@ from kinora.sources.tables import load_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without a letter."""
-    return language_id.identify_languages(docs, docs).where("lang_pred != 'und'").select(docs.columns)
+    """Fill in the language where it isn't known, and drop texts without a letter, which have none.
+
+    Documents that name their language teach those that don't. If none does, all texts with a letter
+    stay as they are.
+    """
+    told = language_id.identify_languages(docs, docs).where(F.col("text").rlike(r"\p{L}"))
+    return told.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit("und")))).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
