@@ -19,7 +19,7 @@ from kinora.llm.spans import slices
 #: ASCII characters that are neither letters, digits nor the blank.
 MARKS = {c for c in map(chr, range(1, 128)) if not c.isalnum() and c != " "}
 #: Segments whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 
 @dataclass(frozen=True)
@@ -71,6 +71,8 @@ class Fits(dict):
         self.scores = scores
 
     def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= REMEMBERED:
+            self.clear()
         self[pair] = fit = merged("".join(pair), self.scores) == list(pair)
         return fit
 
