@@ -110,7 +110,7 @@ def add_up(asked: pa.Table, least: int) -> pa.Table:
     return out
 
 
-def frequent_phrases(documents: DataFrame, least: int = 10, block_bytes: int = 1 << 23) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(documents: DataFrame, least: int = 10, block_bytes: int = 1 << 21) -> tuple[DataFrame, DataFrame]:
     """All phrases of two and three words that occur ``least`` times in a language, and each language's words.
 
     Columns of the first: lang, phrase, length, its count ``a``, the counts ``l`` and ``r`` of what
