@@ -29,6 +29,8 @@ ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 WORDS = ~ENDS & ~np.isin(np.arange(256), [0x20, 0x09])
 #: Words in the longest phrases.
 LONGEST = 3
+#: Bytes of text for each bucket in which phrases are counted.
+BUCKET = 1 << 21
 
 OCCURRENCES = "lang string, words array<string>, word array<int>, pieces array<int>"
 ASKED = f"{blocks.ASKED}, n array<int>"
@@ -78,7 +80,7 @@ def occurrences(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
             starts, ends, texts = word_spans(data, bounds, WORDS)
             _, example, word = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
             names = [data[a:b].tobytes().decode() for a, b in zip(starts[example], ends[example], strict=True)]
-            piece = np.cumsum(ENDS[data])[starts] + np.repeat(np.arange(len(texts) - 1), np.diff(texts))
+            piece = np.searchsorted(np.flatnonzero(ENDS[data]), starts) + np.repeat(np.arange(len(texts) - 1), np.diff(texts))
             pieces = np.unique(piece, return_counts=True)[1]
             yield pa.RecordBatch.from_pydict({
                 "lang": pa.array([lang.as_py()]), "words": pa.array([names], pa.list_(pa.string())),
@@ -117,11 +119,11 @@ def frequent_phrases(documents: DataFrame, least: int = 10, block_bytes: int = 1
     about ``block_bytes`` of text; a longer text is a block of its own.
     """
     spark = documents.sparkSession
-    buckets, folder = blocks.bucket_count(spark), work_dir(spark, "collocations")
+    folder = work_dir(spark, "collocations")
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     # Many small blocks would each send a few phrases to every bucket.
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    texts = texts.coalesce(1 + size // block_bytes)
+    texts, buckets = texts.coalesce(1 + size // block_bytes), 1 + size // BUCKET
     stored = store(texts.mapInArrow(lambda batches: occurrences(batches, block_bytes), OCCURRENCES).withColumn("block", F.monotonically_increasing_id()), f"{folder}/words")
 
     def ask(block: pa.Table, keys: np.ndarray) -> pa.Table:

@@ -93,8 +93,18 @@ class Prefix:
         return mix((self.sums[length:] - self.sums[:-length]) * self.back[:len(self.sums) - length])
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return Prefix(BYTE_VALUES[data]).spans(starts, ends)
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, part: int = 1 << 19) -> np.ndarray:
+    """Hash of each word; starts and ends ascend.
+
+    Prefix sums need many times the room of the text, so they cover about ``part`` bytes at a time.
+    """
+    out = np.empty(len(starts), np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(data) + 2 * part, part))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        if a < b:
+            low = starts[a]
+            out[a:b] = Prefix(BYTE_VALUES[data[low:ends[b - 1]]]).spans(starts[a:b] - low, ends[a:b] - low)
+    return out
 
 
 def member(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
