@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,12 +95,32 @@ class Filter:
         return LEVEL_COUNTS[self.levels(keys)]
 
 
+def low_bits(keys: np.ndarray) -> np.ndarray:
+    return keys.astype(np.uint32).view(np.int32)
+
+
+def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Answer each row's ``keys`` with their counts and its ``pairs`` with their levels, in the same order; 0 if unknown."""
+    out = asked.select(["bucket", "block"])
+    for wanted, value in (("keys", "n"), ("pairs", "levels")):
+        keys, values, sought = blocks.flat(known, wanted), blocks.flat(known, value), blocks.flat(asked, wanted)
+        found = np.zeros(len(sought), values.dtype)
+        if len(keys):
+            order = np.argsort(keys, kind="stable")
+            at = order[np.minimum(np.searchsorted(keys, sought, sorter=order), len(keys) - 1)]
+            found = np.where(keys[at] == sought, values[at], found)
+        bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(asked[wanted]).to_numpy()))).astype(np.int32)
+        out = out.append_column(value, pa.ListArray.from_arrays(pa.array(bounds), pa.array(found)))
+    return out
+
+
 def count_tokens(documents: DataFrame, folder: str, filter_bytes: int) -> DataFrame:
     """Counts of all tokens, and the filter of frequent token pairs, a row for each range of keys.
 
     A range's segment of the filter has a fixed size. Where its pairs need more, those below the
-    level ``least`` are listed in ``pairs`` with their counts instead, so that false hits stay rare
-    and no pair is lost at any size of corpus.
+    level ``least`` are listed in ``pairs`` with their ``levels`` instead, so that false hits stay
+    rare and no pair is lost at any size of corpus. Such a pair is known by its range and the lower
+    32 bits of its key.
     """
     buckets = blocks.bucket_count(documents.sparkSession)
     width = max(64, filter_bytes // buckets)
@@ -124,15 +145,15 @@ def count_tokens(documents: DataFrame, folder: str, filter_bytes: int) -> DataFr
         segment = Filter(np.zeros((1, width), np.uint8))
         segment.add(0, keys[levels >= least], levels[levels >= least])
         rest = levels < least
-        rare, rare_n = keys[rest], n[rest]
+        rare, rare_levels = low_bits(keys[rest]), levels[rest].astype(np.int16)
         keys, n = out[WORDS]
         whole = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x))
         return pa.table({"bucket": table["bucket"][:1], "keys": whole(keys.view(np.int64)), "n": whole(n),
-                         "pairs": whole(rare.view(np.int64)), "pair_n": whole(rare_n), "least": pa.array([least], pa.int32()),
+                         "pairs": whole(rare), "levels": whole(rare_levels), "least": pa.array([least], pa.int32()),
                          "filter": pa.array([segment.segments.tobytes()], pa.binary())})
 
     rows = documents.select("text").mapInArrow(counted, f"{blocks.ASKED}, n array<int>")
-    schema = "bucket int, keys array<bigint>, n array<bigint>, pairs array<bigint>, pair_n array<bigint>, least int, filter binary"
+    schema = "bucket int, keys array<bigint>, n array<bigint>, pairs array<int>, levels array<smallint>, least int, filter binary"
     return store(rows.groupBy("bucket").applyInArrow(summed, schema), f"{folder}/counts")
 
 
@@ -161,44 +182,34 @@ def score_documents(documents: DataFrame, held_out: Column, filter_bytes: int =
         segments[row["bucket"]], least[row["bucket"]] = np.frombuffer(row["filter"], np.uint8), row["least"]
     shared = spark.sparkContext.broadcast((segments, least))
 
-    def ask(table: pa.Table) -> pa.Table:
+    def rare_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The level of each pair in the filter, and which pairs must be looked up instead."""
         segments, least = shared.value
+        levels = Filter(segments).levels(pairs)
+        return levels, levels < least[blocks.bucket_of(pairs, buckets)]
+
+    def ask(table: pa.Table) -> pa.Table:
         hashes, _ = tokens(table)
-        pairs = token_pairs(hashes)
-        pairs = np.unique(pairs[least[blocks.bucket_of(pairs, buckets)] > 0])
-        pairs = pairs[Filter(segments).levels(pairs) < least[blocks.bucket_of(pairs, buckets)]]
-        return blocks.asked(blocks.block_of(table), np.unique(np.concatenate((hashes, pairs))), buckets)
-
-    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, wanted = blocks.flat(known), blocks.flat(asked)
-        if not len(keys):
-            return blocks.answer(asked, np.zeros(len(wanted), bool)).append_column("n", pa.array([], pa.list_(pa.int64())))
-        order = np.argsort(keys, kind="stable")
-        at = order[np.minimum(np.searchsorted(keys, wanted, sorter=order), len(keys) - 1)]
-        found = keys[at] == wanted
-        out = blocks.answer(asked, found)
-        offsets = np.concatenate(([0], np.cumsum(np.diff(out["keys"].combine_chunks().offsets.to_numpy())))).astype(np.int32)
-        return out.append_column("n", pa.ListArray.from_arrays(pa.array(offsets), pa.array(blocks.flat(known, "n")[at[found]])))
+        words, pairs = np.unique(hashes), np.unique(token_pairs(hashes))
+        pairs = pairs[rare_pairs(pairs)[1]]
+        places = [blocks.bucket_of(keys, buckets) for keys in (words, pairs)]
+        filled = np.union1d(*places)
+        bounds = [pa.array(np.append(np.searchsorted(place, filled), len(place)).astype(np.int32)) for place in places]
+        return pa.table({"bucket": filled.astype(np.int32), "block": np.full(len(filled), blocks.block_of(table), np.int64),
+                         "keys": pa.ListArray.from_arrays(bounds[0], pa.array(words.view(np.int64))),
+                         "pairs": pa.ListArray.from_arrays(bounds[1], pa.array(low_bits(pairs)))})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("bucket")  # the order of the keys that the block asked about
         hashes, bounds = tokens(table)
-        keys, n = blocks.flat(answers), blocks.flat(answers, "n")
-        order = np.argsort(keys)
-        keys, n = np.append(keys[order], np.uint64(2**64 - 1)), np.append(n[order], 0)
-
-        def count(wanted: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(keys, wanted)
-            return np.where(keys[at] == wanted, n[at], 0)
-
-        c = count(hashes)
+        words, place = np.unique(hashes, return_inverse=True)
+        n = blocks.flat(answers, "n")
+        c = n[place]
         alone = (c + 0.5) / (total + 0.5 * (distinct + 1))
         pairs, place = np.unique(token_pairs(hashes), return_inverse=True)
-        segments, least = shared.value
-        levels = Filter(segments).levels(pairs)
-        rare = levels < least[blocks.bucket_of(pairs, buckets)]
-        levels[rare] = np.searchsorted(LEVELS, count(pairs[rare]), "right")
-        end = n[np.searchsorted(keys, END)] if END in keys else 0
-        before = np.concatenate(([end], c[:-1]))
+        levels, rare = rare_pairs(pairs)
+        levels[rare] = blocks.flat(answers, "levels")
+        before = np.concatenate((n[words == END], c[:-1]))
         after = np.minimum(LEVEL_COUNTS[levels][place], before) / np.maximum(before, 1)
         mixed = np.where(before > 0, PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone, alone)
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -207,10 +218,9 @@ def score_documents(documents: DataFrame, held_out: Column, filter_bytes: int =
                          "base_score": total_of(np.log10(alone)), "score": total_of(np.log10(mixed))})
 
     grouped = blocks.in_blocks(documents).groupBy("block")
-    asked = grouped.applyInArrow(ask, blocks.ASKED)
-    known = counts.select("bucket", F.concat("keys", "pairs").alias("keys"), F.concat("n", "pair_n").alias("n"))
-    answers = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(
-        look_up, f"{blocks.ANSWERED}, n array<bigint>")
+    asked = grouped.applyInArrow(ask, f"{blocks.ASKED}, pairs array<int>")
+    answers = asked.groupBy("bucket").cogroup(counts.select("bucket", "keys", "n", "pairs", "levels").groupBy("bucket")).applyInArrow(
+        look_up, "bucket int, block long, n array<bigint>, levels array<smallint>")
     kind = documents.schema["doc_id"].dataType.simpleString()
     scored = grouped.cogroup(answers.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
