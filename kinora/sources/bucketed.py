@@ -24,13 +24,17 @@ class BucketedTable:
 
     ``combine`` reduces rows of the table's schema to one for each key; it must give the same result
     in whatever order and grouping rows arrive, as sums and maxima do. The number of buckets is fixed
-    by the first merge; a bucket should fit a few tasks.
+    by the first merge; a bucket should fit a few tasks. With ``many_keys``, rows are dealt out by key
+    before they are combined: a task that combined the rows of a whole file first would hold nearly all of
+    them. Tables of few keys, each with very many rows, do better without.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
-                 combine: Callable[[DataFrame], DataFrame], buckets: int = 32):
+                 combine: Callable[[DataFrame], DataFrame], buckets: int = 32,
+                 many_keys: bool = True):
         self.spark, self.path, self.schema, self.keys = spark, path.rstrip("/"), schema, keys
-        self.combine, self.buckets = combine, buckets
+        self.combine = (lambda rows: combine(rows.repartition(*keys))) if many_keys else combine
+        self.buckets = buckets
         self._own: set[str] = set()
         self._replaced: list[str] = []
 

@@ -84,3 +84,17 @@ def test_benchmark_items_json(spark, tmp_dir):
         stored = spark.read.parquet(f"{tmp_dir}/store/{name}").select(*src.columns)
         assert got[name] == src.count()
         assert src.exceptAll(stored).count() == 0 and stored.exceptAll(src).count() == 0
+
+
+def test_merge_deals_rows_out_by_key_before_combining_them(spark, tmp_dir):
+    plans = []
+
+    def combine(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return latest_per_pair(rows)
+
+    rows = spark.createDataFrame([(1, 1, 3.0, 10), (1, 1, 4.0, 20)], RATINGS_SCHEMA)
+    table = BucketedTable(spark, f"{tmp_dir}/current", RATINGS_SCHEMA, PAIR_KEYS, combine)
+    table.merge(rows)
+    assert [tuple(r) for r in table.read().collect()] == [(1, 1, 4.0, 20)]
+    assert len(plans) == 2 and all(p.startswith("RepartitionByExpression [userId") for p in plans)
