@@ -78,3 +78,18 @@ def test_live_scores_keep_latest_answer_whatever_the_arrival_order(spark, tmp_di
     jobs.start_benchmark_scores(spark, src, out, ckpt, max_files=1)
     r = jobs.benchmark_scores_result(spark, out).collect()
     assert [(x.model, x.task, x.n, x.correct, x.score) for x in r] == [("m", "scene_qa_ru", 2, 2, 1.0)]
+
+
+def test_pairs_of_rows_that_arrive_in_any_order(spark, tmp_dir):
+    r, t, out, ckpt = (f"{tmp_dir}/{n}" for n in ("r", "t", "out", "ckpt"))
+    _land(spark, [(1, 1, 4.0, 10), (2, 1, 3.0, 5), (None, 1, 1.0, 1)], RATINGS_SCHEMA, r, "r1")
+    _land(spark, [(1, 1, "x", 30), (3, 1, "early", 7), (None, 1, "none", 1)], TAGS_SCHEMA, t, "t1")
+    query = jobs.start_tag_rating_pairs(spark, r, t, out, ckpt)
+    _land(spark, [(3, 1, 2.0, 9), (1, 1, 5.0, 20)], RATINGS_SCHEMA, r, "r2")
+    _land(spark, [(2, 1, "late", 8), (1, 1, "x", 30)], TAGS_SCHEMA, t, "t2")
+    jobs.start_tag_rating_pairs(spark, r, t, out, ckpt)
+    got = sorted(tuple(x) for x in jobs.tag_rating_pairs_result(spark, out).collect())
+    assert got == sorted([(1, 1, 4.0, 10, "x", 30, 20)] * 2 + [(1, 1, 5.0, 20, "x", 30, 10)] * 2
+                         + [(2, 1, 3.0, 5, "late", 8, 3), (3, 1, 2.0, 9, "early", 7, -2)])
+    # The rows seen are stored, not held as state of the stream.
+    assert not query.lastProgress["stateOperators"]
