@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinora.operators import ratings as R
-from kinora.operators import recommend
+from kinora.operators import ordered, recommend
 from kinora.operators.ordered import in_order, latest
 from kinora.operators.words import spelling_variants
 from kinora.plans import ratings_jobs
@@ -115,3 +115,9 @@ def test_spelling_variants_against_all_pairs(spark):
     want = {(a, b, forms[a], forms[b]) for a in forms for b in forms if (-forms[a], a) < (-forms[b], b) and near(a, b)}
     got = spelling_variants(spark.createDataFrame([(t,) for t in tags], "tag string"), "tag").collect()
     assert len(got) == len(want) > 400 and set(map(tuple, got)) == want
+
+
+def test_stretches_stay_small_however_many_rows_there_are(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "STRETCH_ROWS", 100)
+    sizes = in_order(spark.range(5000), "id").groupBy(ordered.STRETCH).count().collect()
+    assert len(sizes) > 40 and max(r["count"] for r in sizes) < 400
