@@ -117,6 +117,16 @@ def test_spelling_variants_against_all_pairs(spark):
     assert len(got) == len(want) > 400 and set(map(tuple, got)) == want
 
 
+def test_recommending_from_many_shelves_keeps_one_worker_a_task(spark):
+    """A plan with a Python step for every shelf would hold all of them in memory at once."""
+    side = lambda key, n: spark.range(n).select(F.col("id").alias(key), (F.col("id") / 7).alias("offset"), F.array(F.lit(0.5), F.col("id") % 3).cast("array<float>").alias("tastes"))
+    model = recommend.TasteModel(side("userId", 5), side("movieId", 40), 3.0)
+    rated = spark.createDataFrame([(0, 39)], "userId bigint, movieId bigint")
+    best = recommend.recommend(model, rated, model.movies.select("movieId", F.lit("t").alias("title")), 3, shelf=9)
+    assert "MapInArrow" not in best._jdf.queryExecution().executedPlan().toString()
+    assert [r.movieId for r in best.where("userId = 0").orderBy("rank").collect()] == [38, 37, 36]
+
+
 def test_stretches_stay_small_however_many_rows_there_are(spark, monkeypatch):
     monkeypatch.setattr(ordered, "STRETCH_ROWS", 100)
     sizes = in_order(spark.range(5000), "id").groupBy(ordered.STRETCH).count().collect()
