@@ -93,3 +93,18 @@ def test_pairs_of_rows_that_arrive_in_any_order(spark, tmp_dir):
                          + [(2, 1, 3.0, 5, "late", 8, 3), (3, 1, 2.0, 9, "early", 7, -2)])
     # The rows seen are stored, not held as state of the stream.
     assert not query.lastProgress["stateOperators"]
+
+
+def test_result_files_are_looked_up_in_few_tasks(spark, tmp_dir):
+    folder, before = f"{tmp_dir}/logs/some-model", spark.conf.get(jobs.LOOKUP_TASKS)
+    os.makedirs(folder)
+    for i in range(100):
+        with open(f"{folder}/{i}_results.json", "w") as f:
+            f.write(f'{{"results": {{"task": {{"score": {i}}}}}}}')
+    query = jobs.start_result_file_collection(spark, tmp_dir, f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(jobs.LOOKUP_TASKS) == before
+    got = jobs.result_file_collection_result(spark, f"{tmp_dir}/out").collect()
+    assert sorted(r.value for r in got) == list(range(100))
