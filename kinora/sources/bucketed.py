@@ -26,15 +26,15 @@ class BucketedTable:
     in whatever order and grouping rows arrive, as sums and maxima do. The number of buckets is fixed
     by the first merge; a bucket should fit a few tasks. With ``many_keys``, rows are dealt out by key
     before they are combined: a task that combined the rows of a whole file first would hold nearly all of
-    them. Tables of few keys, each with very many rows, do better without.
+    them. They move only once, as each task then writes to one bucket. Tables of few keys, each with very
+    many rows, do better without.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
                  combine: Callable[[DataFrame], DataFrame], buckets: int = 32,
                  many_keys: bool = True):
         self.spark, self.path, self.schema, self.keys = spark, path.rstrip("/"), schema, keys
-        self.combine = (lambda rows: combine(rows.repartition(*keys))) if many_keys else combine
-        self.buckets = buckets
+        self.combine, self.buckets, self.many_keys = combine, buckets, many_keys
         self._own: set[str] = set()
         self._replaced: list[str] = []
 
@@ -90,15 +90,27 @@ class BucketedTable:
             return
         folders = self._folders()
         bucket = F.pmod(F.hash(*self.keys), F.lit(self.buckets))
-        rows = self.combine(rows.select(*self.schema.fieldNames())).persist()
-        touched = [r[0] for r in rows.select(bucket).distinct().collect()]
-        stored = self._load([folders[b] for b in touched if b in folders])
-        merged = self.combine(stored.unionByName(rows)).withColumn("bucket", bucket)
-        merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={number}")
-        rows.unpersist()
-        written = {b: f"{self.path}/v={number}/bucket={b}" for b in touched}
+        rows = rows.select(*self.schema.fieldNames())
+        touched = {r[0] for r in rows.select(bucket).distinct().collect()} if folders else set()
+        replaced = [folders[b] for b in touched if b in folders]
+        merged = self._load(replaced).unionByName(rows) if replaced else rows
+        if self.many_keys:
+            # Spark deals rows out by the same hash, so that a multiple of the buckets keeps these apart.
+            tasks = -(-int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets) * self.buckets
+            merged = merged.repartition(tasks, *self.keys)
+        target = f"{self.path}/v={number}"
+        self.combine(merged).withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(target)
+        written = {b: f"{target}/bucket={b}" for b in self._written(target)}
+        if folders.keys() & written.keys() - touched:
+            raise RuntimeError("the rows to merge changed while they were read")
         self._write_list(number, folders | written)
-        self._drop_replaced([folders[b] for b in touched if b in folders], set(written.values()))
+        self._drop_replaced(replaced, set(written.values()))
+
+    def _written(self, folder: str) -> list[int]:
+        """The buckets that have rows in the folder of a merge."""
+        path, fs = _fs(self.spark, folder)
+        names = [s.getPath().getName() for s in fs.listStatus(path)]
+        return [int(n.removeprefix("bucket=")) for n in names if n.startswith("bucket=")]
 
     def _drop_replaced(self, replaced: list[str], written: set[str]) -> None:
         """Delete bucket folders that this object wrote and the merge before this one replaced.

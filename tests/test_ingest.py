@@ -97,4 +97,11 @@ def test_merge_deals_rows_out_by_key_before_combining_them(spark, tmp_dir):
     table = BucketedTable(spark, f"{tmp_dir}/current", RATINGS_SCHEMA, PAIR_KEYS, combine)
     table.merge(rows)
     assert [tuple(r) for r in table.read().collect()] == [(1, 1, 4.0, 20)]
-    assert len(plans) == 2 and all(p.startswith("RepartitionByExpression [userId") for p in plans)
+    assert len(plans) == 1 and all(p.startswith("RepartitionByExpression [userId") for p in plans)
+
+
+def test_merge_of_incomplete_rows_keeps_the_table(spark, tmp_dir):
+    table = BucketedTable(spark, f"{tmp_dir}/current", RATINGS_SCHEMA, PAIR_KEYS, latest_per_pair)
+    for rows in ([(1, 1, 3.0, 10), (2, 1, 4.0, 20)], [(None, 7, 1.0, 30), (1, 1, None, 40), (9, 9, None, 1)], []):
+        table.merge(spark.createDataFrame(rows, RATINGS_SCHEMA))
+        assert sorted(tuple(r) for r in table.read().collect()) == [(1, 1, 3.0, 10), (2, 1, 4.0, 20)]
