@@ -1,9 +1,11 @@
 """Phrases against a plain count of all of them. All texts are made up for the test."""
 
+import glob
 import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from kinora.llm import collocations
@@ -60,3 +62,11 @@ def test_scores_beyond_64_bits(spark):
 
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_each_block_is_stored_in_a_row_group_of_its_own(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(collocations, "work_dir", lambda *_: tmp_dir)
+    rows = [(i, "red fox runs home " * 20, "en", None, None, None) for i in range(12)]
+    collocations.frequent_phrases(spark.createDataFrame(rows, SCHEMA).coalesce(1), 2, block_bytes=400)
+    stored = [pq.ParquetFile(path).metadata for path in glob.glob(f"{tmp_dir}/words/*.parquet")]
+    assert sum(file.num_rows for file in stored) == sum(file.num_row_groups for file in stored) > 1
