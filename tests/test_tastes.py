@@ -1,6 +1,7 @@
 """Similar movies, recommendations, sessions and ratings at the time of a tag. All rows are made up for the test."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -48,6 +49,13 @@ def test_similar_movies_in_all_pairs(spark, monkeypatch, rows, busy, part):
     assert set(map(tuple, recommend.similar_movies(ratings, movies, 5, busy).collect())) == want
 
 
+def test_pairs_of_movies_are_added_up_once(spark, rows):
+    movies = spark.createDataFrame([], "movieId bigint, title string")
+    similar = recommend.similar_movies(spark.createDataFrame(rows, RATINGS), movies)
+    plan = similar._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Aggregate \[a#\d+, b#\d+\]", plan)) == 1
+
+
 def test_sessions_and_ratings_at_tag_time_as_plain_loops(spark, rows):
     ratings = spark.createDataFrame(rows, RATINGS)
     want, last = [], None
