@@ -1,5 +1,6 @@
 """Each operator against a plain version of what it promises. All texts are made up for the test."""
 
+import gc
 import hashlib
 import math
 import os
@@ -9,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +141,18 @@ def test_sentencepiece_ids_and_round_trip(documents, rows):
             assert r.ids == library.encode(r.text or "")
 
 
+def test_a_worker_keeps_one_encoder_of_a_vocabulary(spark, documents):
+    def encoders(batches):
+        for _ in batches:
+            kinds = [type(x) for x in gc.get_objects()]
+            yield pa.RecordBatch.from_pydict({"n": [sum((k.__module__, k.__name__) == (sentencepiece_codec.__name__, "Encoder") for k in kinds)]})
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    for _ in range(3):
+        sentencepiece_codec.encode_documents(documents.repartition(8), sentencepiece_codec.load_vocabulary(path)).collect()
+    assert {r.n for r in spark.range(800).repartition(8).mapInArrow(encoders, "n long").collect()} <= {0, 1}
+
+
 def test_contamination(spark, documents, rows):
     items = [("i2", " ".join(rows[0][1].split(" ")[3:30])), ("i10", "Edit"), ("i3", None), ("i4", "..."), (None, "a"), ("i2", "a b")]
     got = {r.doc_id: r for r in decontamination.mark_contamination(documents, spark.createDataFrame(items, "item_id string, text string")).collect()}

@@ -1,11 +1,12 @@
 """Values must come back from files exactly as they were written. All inputs are made up for the test."""
 
 import os
+import weakref
 
 import pytest
 from pyspark.sql import functions as F
 
-from kinora.functions.workers import once_per_worker
+from kinora.functions.workers import STATES, once_per_worker
 from kinora.operators import ratings, regression, words
 from kinora.operators.results import as_number
 from kinora.plans import corpus_jobs, results_jobs
@@ -104,6 +105,23 @@ def test_predictor_loads_once_a_worker(spark, tmp_dir):
     assert once_per_worker("test", lambda: 1) == once_per_worker("test", lambda: 2) == 1
 
 
+def test_worker_forgets_the_states_of_old_jobs():
+    class State:
+        pass
+
+    made = weakref.WeakSet()
+
+    def make():
+        made.add(state := State())
+        return state
+
+    first = once_per_worker("job 0", make)
+    for i in range(1, 20):
+        once_per_worker(f"job {i}", make)
+        assert once_per_worker("job 0", make) is first
+    assert len(made) == STATES
+
+
 @pytest.mark.parametrize("number", ["NaN", "-Infinity", "+INF"])
 def test_numbers_that_json_lacks_fail_the_job(spark, tmp_dir, number):
     content = '{"results": {"t": {"acc,none": %s, "f1,none": 0.450}}}' % number
