@@ -1,10 +1,22 @@
-"""Hashes of words in long texts. The text is made up for the test."""
+"""Helpers over hashes and long texts. The texts are made up for the test."""
 
 import numpy as np
 
 from kinora.llm import spans
 
 
+def test_long_arrays_are_worked_through_in_parts():
+    values = np.random.default_rng(0).integers(0, 2**64, 3 * spans.PART + 5, np.uint64)
+    assert (spans.mix(values) == np.concatenate([spans.mix(values[i:i + 999]) for i in range(0, len(values), 999)])).all()
+    assert len(spans.mix(values[:0])) == len(spans.unique(values[:0])) == 0
+
+
+def test_unique_values_of_hashes_without_a_hash_table():
+    values = np.random.default_rng(0).integers(0, 2**64, 400_000, np.uint64)
+    values = np.concatenate((values, values[::3]))
+    assert (spans.unique(values) == sorted(set(values.tolist()))).all()
+
+
 def test_word_hashes_do_not_depend_on_parts():
     text = ("one two three " * 40 + "x" * 50 + " one").encode()
     data, bounds = np.frombuffer(text, np.uint8), np.array([0, len(text)])
