@@ -141,6 +141,19 @@ def test_sentencepiece_ids_and_round_trip(documents, rows):
             assert r.ids == library.encode(r.text or "")
 
 
+def test_words_with_a_common_beginning_share_its_paths(monkeypatch):
+    """The words are made up for the test."""
+    pieces = ["th", "ing", "in", "the", "er", "ther", "ng", "hi", "thing", "e", "t", "h", "i", "n", "g", "r"]
+    paths, steps = sentencepiece_codec.Paths({piece: -float(i) for i, piece in enumerate(pieces)}), []
+    extend = paths.extend
+    monkeypatch.setattr(paths, "extend", lambda characters, *rest: steps.append(len(characters)) or extend(characters, *rest))
+    rng = random.Random(3)
+    words = {"thingother" * 2 + "".join(rng.choices("thingerß", k=rng.randint(0, 6))) for _ in range(200)}
+    got = dict(paths.splits(words))
+    assert sum(steps) < sum(map(len, words)) / 3
+    assert got == {word: sentencepiece_codec.merged(word, paths.fits.scores) for word in words} == {word: list(paths.pieces(word)) for word in words}
+
+
 def test_a_worker_keeps_one_encoder_of_a_vocabulary(spark, documents):
     def encoders(batches):
         for _ in batches:
